@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 from ..functions.dates import month_label, parse_posted_date
 from ..functions.numeric import round_double
 from .economics import COST_COLUMNS, DEFAULT_COST_INDEX, DEFAULT_EXPENSES, DEFAULT_NUMBEO
+from .economics import START_TABLE_CTE
+from .staging import CLEAN_CTE
 from .requests import join_requests, request_keys, rolled_partials
+from .resolve import RESOLVED_CTE
 
 FACETS = {"job_title": "job_titles", "experience_level": "experience_levels", "work_mode": "work_modes"}
 FACET_COLS = list(FACETS)
@@ -280,3 +283,114 @@ def facet_values(clean: DataFrame) -> DataFrame:
     # Spark compares strings by their UTF-8 bytes, which is code-point order.
     w = Window.partitionBy("facet").orderBy("value")
     return distinct.select("facet", "value", F.row_number().over(w).cast("int").alias("position"))
+
+
+# --- oracles (DuckDB): every request joined to every posting it keeps --------
+
+FACET_MATCH = """(len(r.job_titles) = 0 OR list_contains(r.job_titles, p.job_title))
+  AND (len(r.experience_levels) = 0 OR list_contains(r.experience_levels, p.experience_level))
+  AND (len(r.work_modes) = 0 OR list_contains(r.work_modes, p.work_mode))"""
+
+_FILTERED_CTE = f"""{START_TABLE_CTE}, {RESOLVED_CTE},
+filtered AS (SELECT r.request_id, p.* FROM facet_requests r JOIN resolved p ON {FACET_MATCH}),
+live AS (
+  SELECT f.request_id, f.resolved_city AS city, f.location_tier, count(f.job_id) AS total_jobs,
+         avg(f.salary_lpa) AS avg_salary_lpa, avg(f.company_rating) AS avg_company_rating,
+         coalesce(any_value(pr.numbeo_index), 20.0) AS numbeo_index,
+         coalesce(any_value(pr.cost_of_living_index), 1.0) AS cost_of_living_index,
+         coalesce(any_value(pr.estimated_expenses_lpa), 4.0) AS estimated_expenses_lpa,
+         any_value(pr.archetype) AS archetype
+  FROM filtered f LEFT JOIN profile pr ON pr.city = f.resolved_city
+  WHERE f.location_tier IS NOT NULL
+  GROUP BY f.request_id, f.resolved_city, f.location_tier)"""
+
+LIVE_CITY_STATS_SQL = f"""
+WITH {_FILTERED_CTE}
+SELECT request_id, city, location_tier, total_jobs, avg_salary_lpa, avg_company_rating, numbeo_index,
+       cost_of_living_index, estimated_expenses_lpa, avg_salary_lpa - estimated_expenses_lpa AS avg_disposable_income_lpa,
+       avg_salary_lpa / nullif(cost_of_living_index, 0) AS purchasing_power_ratio
+FROM live
+"""
+
+ARCHETYPE_CITY_STATS_SQL = f"""
+WITH {_FILTERED_CTE}
+SELECT request_id, city, location_tier, total_jobs, avg_salary_lpa, estimated_expenses_lpa, archetype FROM live
+"""
+
+MARKET_KPIS_SQL = f"""
+WITH {_FILTERED_CTE},
+totals AS (SELECT request_id, count(*) AS job_count, avg(salary_lpa) AS avg_salary_lpa FROM filtered GROUP BY request_id),
+ranked AS (SELECT request_id, city, avg_salary_lpa - estimated_expenses_lpa AS d,
+                  sum(total_jobs) OVER (PARTITION BY request_id) AS jobs,
+                  row_number() OVER (PARTITION BY request_id ORDER BY avg_salary_lpa - estimated_expenses_lpa DESC,
+                                     city, location_tier) AS rn
+           FROM live)
+SELECT r.request_id, coalesce(t.job_count, 0) AS job_count, coalesce(t.avg_salary_lpa, 0.0) AS avg_salary_lpa,
+       CASE WHEN k.jobs > 0 THEN k.city ELSE 'N/A' END AS top_city,
+       CASE WHEN k.jobs > 0 THEN k.d ELSE 0.0 END AS top_disposable_lpa
+FROM facet_requests r LEFT JOIN totals t ON t.request_id = r.request_id
+LEFT JOIN ranked k ON k.request_id = r.request_id AND k.rn = 1
+"""
+
+BENCHMARK_SALARY_SQL = f"""
+WITH {CLEAN_CTE},
+m AS (SELECT r.request_id, count(p.salary_lpa) AS n, avg(p.salary_lpa) AS a
+      FROM facet_requests r LEFT JOIN clean p ON {FACET_MATCH} GROUP BY r.request_id)
+SELECT request_id, n AS matched_postings,
+       CASE WHEN n > 0 THEN a ELSE (SELECT avg(salary_lpa) FROM clean) END AS benchmark_salary_lpa
+FROM m
+"""
+
+MONTHLY_SALARY_BY_MODE_SQL = f"""
+WITH {CLEAN_CTE},
+d AS (SELECT *, CASE WHEN regexp_full_match(date_posted, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+                     THEN try_strptime(date_posted, '%Y-%m-%d')::DATE END AS posted FROM clean)
+SELECT r.request_id, strftime(p.posted, '%Y-%m') AS month, p.work_mode, avg(p.salary_lpa) AS avg_salary_lpa
+FROM facet_requests r JOIN d p ON {FACET_MATCH}
+WHERE p.posted IS NOT NULL AND p.work_mode IS NOT NULL
+GROUP BY ALL
+"""
+
+_UNFILTERED_CTE = f"""{START_TABLE_CTE}, {RESOLVED_CTE},
+u AS (
+  SELECT g.*, coalesce(pr.numbeo_index, 20.0) AS numbeo_index, coalesce(pr.cost_of_living_index, 1.0) AS cost_index,
+         coalesce(pr.estimated_expenses_lpa, 4.0) AS estimated_expenses_lpa
+  FROM (SELECT resolved_city AS city, location_tier, count(job_id) AS total_jobs, avg(salary_lpa) AS avg_salary_lpa
+        FROM resolved WHERE location_tier IS NOT NULL GROUP BY ALL) g
+  LEFT JOIN profile pr ON pr.city = g.city)"""
+
+CITY_SAVINGS_TABLE_SQL = f"""
+WITH {_UNFILTERED_CTE},
+r AS (SELECT city, location_tier, total_jobs,
+             round(CAST(CAST(avg_salary_lpa AS VARCHAR) AS DECIMAL(38,12)), 2) AS s,
+             round(CAST(CAST(numbeo_index AS VARCHAR) AS DECIMAL(38,12)), 2) AS nb,
+             round(CAST(CAST(estimated_expenses_lpa AS VARCHAR) AS DECIMAL(38,12)), 2) AS e,
+             round(CAST(CAST(avg_salary_lpa - estimated_expenses_lpa AS VARCHAR) AS DECIMAL(38,12)), 2) AS d,
+             round(CAST(CAST(avg_salary_lpa / nullif(cost_index, 0) AS VARCHAR) AS DECIMAL(38,12)), 2) AS ppr
+      FROM u)
+SELECT CAST(row_number() OVER (ORDER BY d DESC NULLS LAST, city, location_tier) AS INTEGER) AS position,
+       city, location_tier, total_jobs, CAST(s AS DOUBLE) AS avg_salary_lpa, CAST(nb AS DOUBLE) AS numbeo_index,
+       CAST(e AS DOUBLE) AS estimated_expenses_lpa, CAST(d AS DOUBLE) AS avg_disposable_income_lpa,
+       CAST(ppr AS DOUBLE) AS purchasing_power_ratio,
+       CASE WHEN d >= 16.0 THEN 'high' WHEN d < 13.5 THEN 'low' ELSE 'neutral' END AS savings_band
+FROM r
+"""
+
+GEOCODE_CITIES_SQL = f"""
+WITH {_UNFILTERED_CTE}
+SELECT u.city, u.location_tier, u.total_jobs, u.avg_salary_lpa, u.avg_salary_lpa - u.estimated_expenses_lpa
+       AS avg_disposable_income_lpa, c.lat, c.lon
+FROM u JOIN city_coords c ON c.city = u.city
+"""
+
+FACET_VALUES_SQL = f"""
+WITH {CLEAN_CTE},
+v AS (SELECT DISTINCT 'job_title' AS facet, job_title AS value FROM clean
+      UNION SELECT 'experience_level', experience_level FROM clean
+      UNION SELECT 'work_mode', work_mode FROM clean
+      UNION SELECT 'industry', industry FROM clean
+      UNION SELECT 'city', city FROM clean
+      UNION SELECT 'physical_city', city FROM clean WHERE city <> 'Remote')
+SELECT facet, value, CAST(row_number() OVER (PARTITION BY facet ORDER BY value) AS INTEGER) AS position
+FROM v WHERE value IS NOT NULL
+"""

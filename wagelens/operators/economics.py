@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.numeric import decimal_of, decimal_sum, rounded_mean
-from .staging import clean_postings
+from .staging import CLEAN_CTE, clean_postings
 
 MART_COLUMNS = [
     "city",
@@ -247,3 +247,54 @@ def startup_kpis(postings: DataFrame, start_table: DataFrame) -> DataFrame:
         F.lit(top_city).cast("string").alias("top_city"),
         F.lit(top_disposable).cast("double").alias("top_disposable_lpa"),
     )
+
+
+def _ranked_sql(direction: str) -> str:
+    return f"""
+WITH mart AS ({CITY_MART_SQL})
+SELECT CAST(row_number() OVER (ORDER BY avg_disposable_income_lpa {direction} NULLS LAST, city ASC NULLS LAST,
+                                location_tier ASC NULLS LAST) AS INTEGER) AS rank,
+       city, location_tier, avg_salary_lpa, estimated_expenses_lpa, avg_disposable_income_lpa
+FROM mart
+ORDER BY rank LIMIT 5
+"""
+
+
+HIDDEN_GEMS_SQL = _ranked_sql("DESC")
+VALUE_TRAPS_SQL = _ranked_sql("ASC")
+
+# Oracle CTEs (DuckDB): the start-up city table (unrounded, median split) and city profiles.
+START_TABLE_CTE = f"""{CLEAN_CTE},
+city_table AS (
+  SELECT g.city, g.location_tier, g.total_jobs, g.avg_salary_lpa, k.numbeo_index, k.cost_of_living_index,
+         k.estimated_expenses_lpa, g.avg_salary_lpa - k.estimated_expenses_lpa AS avg_disposable_income_lpa,
+         g.avg_salary_lpa / nullif(k.cost_of_living_index, 0) AS purchasing_power_ratio, g.avg_company_rating
+  FROM (SELECT city, location_tier, count(job_id) AS total_jobs, avg(salary_lpa) AS avg_salary_lpa,
+               avg(company_rating) AS avg_company_rating
+        FROM clean GROUP BY city, location_tier) g
+  LEFT JOIN city_costs k ON g.city = k.city),
+start_table AS (
+  SELECT *, CAST(CASE WHEN avg_disposable_income_lpa >
+                  (SELECT median(avg_disposable_income_lpa) FROM city_table) THEN 0 ELSE 1 END AS INTEGER) AS cluster_id,
+         CASE WHEN avg_disposable_income_lpa > (SELECT median(avg_disposable_income_lpa) FROM city_table)
+              THEN 'High-Yield Hidden Gems' ELSE 'Cost-of-Living Traps' END AS archetype
+  FROM city_table),
+profile AS (
+  SELECT city, location_tier, coalesce(numbeo_index, 20.0) AS numbeo_index,
+         coalesce(cost_of_living_index, 1.0) AS cost_of_living_index,
+         coalesce(estimated_expenses_lpa, 4.0) AS estimated_expenses_lpa, cluster_id, archetype
+  FROM (SELECT *, row_number() OVER (PARTITION BY city ORDER BY total_jobs DESC, location_tier ASC NULLS LAST) AS rn
+        FROM start_table)
+  WHERE rn = 1)"""
+
+DASHBOARD_START_SQL = f"WITH {START_TABLE_CTE} SELECT * FROM start_table"
+
+CITY_PROFILE_SQL = f"WITH {START_TABLE_CTE} SELECT * FROM profile"
+
+STARTUP_KPIS_SQL = f"""
+WITH {START_TABLE_CTE},
+top AS (SELECT city, avg_disposable_income_lpa FROM start_table
+        ORDER BY avg_disposable_income_lpa DESC NULLS LAST, city ASC, location_tier ASC NULLS LAST LIMIT 1)
+SELECT (SELECT count(*) FROM clean) AS job_count, (SELECT avg(salary_lpa) FROM clean) AS avg_salary_lpa,
+       (SELECT city FROM top) AS top_city, (SELECT avg_disposable_income_lpa FROM top) AS top_disposable_lpa
+"""

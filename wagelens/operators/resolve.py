@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..sources.tables import CityOrder
 from ..functions.text import code_point_sum, strip_ws
+from .staging import CLEAN_CTE
 
 REMOTE = "Remote"
 
@@ -67,18 +68,31 @@ def company_home_city(postings: DataFrame, company_cities: DataFrame, city_order
     )
 
 
-# Oracle for resolve_city over views clean (clean postings), company_cities, city_order.
-RESOLVE_CITY_SQL = """
-WITH n AS (SELECT count(*) AS n FROM city_order),
-d AS (SELECT city FROM city_order WHERE is_default),
-c AS (SELECT job_id, company, city,
-             regexp_replace(company, '^\\s+|\\s+$', '', 'g') AS s FROM clean)
-SELECT c.job_id, c.company, c.city,
-  CASE WHEN c.city <> 'Remote' THEN c.city
-       WHEN c.company IS NULL THEN (SELECT city FROM d)
-       WHEN cc.city IS NOT NULL THEN cc.city
-       ELSE (SELECT o.city FROM city_order o
-             WHERE o.pos = 1 + coalesce(list_sum([unicode(ch) for ch in string_split(c.s, '') if ch <> '']), 0)
-                               % (SELECT n FROM n)) END AS resolved_city
-FROM c LEFT JOIN company_cities cc ON cc.company = c.s
+# Oracle CTEs (DuckDB): clean rows with their resolved city, and every company's home city.
+HOME_CITY_EXPR = """CASE WHEN {company} IS NULL THEN (SELECT city FROM city_order WHERE is_default)
+       ELSE coalesce(
+         (SELECT cc.city FROM company_cities cc
+          WHERE cc.company = regexp_replace({company}, '^\\s+|\\s+$', '', 'g')),
+         (SELECT o.city FROM city_order o
+          WHERE o.pos = 1 + coalesce(list_sum([unicode(ch) FOR ch IN
+                 string_split(regexp_replace({company}, '^\\s+|\\s+$', '', 'g'), '') IF ch <> '']), 0)
+                 % (SELECT count(*) FROM city_order))) END"""
+
+RESOLVED_CTE = f"""resolved AS (
+  SELECT q.*, CASE WHEN q.city <> 'Remote' THEN q.city ELSE {HOME_CITY_EXPR.format(company='q.company')} END
+         AS resolved_city
+  FROM clean AS q)"""
+
+RESOLVE_CITY_SQL = f"""
+WITH {CLEAN_CTE}, {RESOLVED_CTE}
+SELECT job_id, company, city, resolved_city FROM resolved
+"""
+
+COMPANY_HOME_CITY_SQL = f"""
+SELECT q.company, {HOME_CITY_EXPR.format(company='q.company')} AS home_city,
+       CASE WHEN q.company IS NULL THEN 'default'
+            WHEN regexp_replace(q.company, '^\\s+|\\s+$', '', 'g') IN (SELECT cc.company FROM company_cities cc)
+            THEN 'lookup'
+            ELSE 'code_point' END AS source
+FROM (SELECT DISTINCT company FROM postings) AS q
 """

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ..functions.numeric import rounded_mean
 from ..functions.text import strip_ws
 from .requests import join_requests, request_keys, rolled_partials
-from .staging import clean_postings, weighted_skill_facts
+from .staging import CLEAN_CTE, SKILL_FACTS_SQL, clean_postings, weighted_skill_facts
 
 FACETS = {"job_title": "job_titles", "experience_level": "experience_levels", "work_mode": "work_modes"}
 FACET_COLS = list(FACETS)
@@ -173,3 +173,112 @@ def skill_premium_over_average(postings: DataFrame) -> DataFrame:
         avg.alias("avg_salary_lpa"),
         F.try_divide((avg - F.lit(overall)) * 100.0, F.lit(overall)).alias("premium_pct"),
     )
+
+
+# --- oracles (DuckDB) ---------------------------------------------------------
+
+_FACTS_CTE = f"facts AS ({SKILL_FACTS_SQL})"
+
+SKILL_PAY_SQL = f"""
+WITH {_FACTS_CTE},
+g AS (SELECT skill, count(*) AS job_count, sum(CAST(round(salary_lpa * 100) AS HUGEINT)) AS s FROM facts GROUP BY skill)
+SELECT skill, job_count, CAST(CAST((2 * s + job_count) // (2 * job_count) AS DECIMAL(38,0)) / 100 AS DOUBLE)
+       AS avg_salary_lpa,
+       row_number() OVER (ORDER BY (2 * s + job_count) // (2 * job_count) DESC, skill) AS position
+FROM g
+"""
+
+TOP_SKILLS_SQL = f"""
+WITH p AS ({SKILL_PAY_SQL})
+SELECT CAST(position AS INTEGER) AS rank, skill, job_count, avg_salary_lpa FROM p WHERE position <= 5
+"""
+
+FACET_MATCH = """(len(r.job_titles) = 0 OR list_contains(r.job_titles, p.job_title))
+  AND (len(r.experience_levels) = 0 OR list_contains(r.experience_levels, p.experience_level))
+  AND (len(r.work_modes) = 0 OR list_contains(r.work_modes, p.work_mode))"""
+
+SKILL_STATS_SQL = f"""
+WITH {_FACTS_CTE}
+SELECT r.request_id, p.skill, count(*) AS mentions, avg(p.salary_lpa) AS avg_salary_lpa
+FROM facet_requests r JOIN facts p ON {FACET_MATCH}
+GROUP BY r.request_id, p.skill
+"""
+
+TOP_PAYING_SKILLS_SQL = f"""
+WITH s AS ({SKILL_STATS_SQL}),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY request_id ORDER BY avg_salary_lpa DESC, skill)
+                     AS INTEGER) AS rank
+      FROM s WHERE mentions >= 5)
+SELECT request_id, rank, skill, mentions, avg_salary_lpa FROM r WHERE rank <= 15
+"""
+
+TOP_DEMAND_SKILLS_SQL = f"""
+WITH s AS ({SKILL_STATS_SQL}),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY request_id ORDER BY mentions DESC, skill)
+                     AS INTEGER) AS rank FROM s)
+SELECT request_id, rank, skill, mentions, avg_salary_lpa FROM r WHERE rank <= 15
+"""
+
+SKILL_DEMAND_ROLLUP_SQL = f"""
+WITH t AS ({TOP_DEMAND_SKILLS_SQL})
+SELECT request_id, skill AS node, 'All Skills' AS parent, mentions FROM t
+UNION ALL
+SELECT request_id, 'All Skills', NULL, sum(mentions) FROM t GROUP BY request_id
+"""
+
+DEFAULT_ROLE_SQL = f"""
+WITH {_FACTS_CTE},
+c AS (SELECT job_title, count(*) AS mentions FROM facts WHERE job_title IS NOT NULL GROUP BY job_title
+      ORDER BY mentions DESC, job_title LIMIT 1)
+SELECT coalesce((SELECT job_title FROM c), 'Software Engineer') AS job_title,
+       coalesce((SELECT mentions FROM c), 0) AS mentions
+"""
+
+ROLE_SKILLS_CTE = f"""{_FACTS_CTE}, {CLEAN_CTE},
+n AS (SELECT job_title, count(*) AS postings FROM clean WHERE job_title IS NOT NULL GROUP BY job_title),
+rs AS (
+  SELECT f.job_title, f.skill, regexp_replace(f.skill, '^\\s+|\\s+$', '', 'g') AS label,
+         greatest(coalesce(any_value(n.postings), 0), 1) AS postings, count(*) AS mentions,
+         count(*) * 100.0 / greatest(coalesce(any_value(n.postings), 0), 1) AS frequency_pct,
+         avg(f.salary_lpa) AS avg_salary_lpa
+  FROM facts f LEFT JOIN n ON n.job_title = f.job_title
+  WHERE f.job_title IS NOT NULL
+  GROUP BY f.job_title, f.skill)"""
+
+ROLE_SKILL_FREQUENCY_SQL = f"""
+WITH {ROLE_SKILLS_CTE}
+SELECT job_title, skill, label, postings, mentions, frequency_pct FROM rs
+"""
+
+CORE_SKILLS_SQL = f"""
+WITH {ROLE_SKILLS_CTE},
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY job_title ORDER BY mentions DESC, skill)
+                     AS INTEGER) AS rank FROM rs)
+SELECT job_title, rank, skill, label, mentions, frequency_pct FROM r WHERE rank <= 10
+"""
+
+NICHE_SKILLS_SQL = f"""
+WITH {ROLE_SKILLS_CTE},
+c AS (SELECT *, max(mentions) OVER (PARTITION BY job_title) AS top FROM rs),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY job_title ORDER BY mentions ASC, skill)
+                     AS INTEGER) AS rank
+      FROM c WHERE top <= 1 OR mentions > 1)
+SELECT job_title, rank, skill, label, mentions, frequency_pct FROM r WHERE rank <= 10
+"""
+
+PREMIUM_SKILLS_SQL = f"""
+WITH {ROLE_SKILLS_CTE},
+c AS (SELECT *, count(*) FILTER (WHERE mentions >= 3) OVER (PARTITION BY job_title) AS q FROM rs),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY job_title ORDER BY avg_salary_lpa DESC, skill)
+                     AS INTEGER) AS rank
+      FROM c WHERE q < 5 OR mentions >= 3)
+SELECT job_title, rank, skill, label, mentions, avg_salary_lpa FROM r WHERE rank <= 10
+"""
+
+SKILL_PREMIUM_OVER_AVERAGE_SQL = f"""
+WITH {_FACTS_CTE}, {CLEAN_CTE}
+SELECT skill, count(*) AS mentions, avg(salary_lpa) AS avg_salary_lpa,
+       (avg(salary_lpa) - (SELECT avg(salary_lpa) FROM clean)) / (SELECT avg(salary_lpa) FROM clean) * 100
+       AS premium_pct
+FROM facts GROUP BY skill
+"""

@@ -40,6 +40,10 @@ WHERE salary_lpa IS NOT NULL AND NOT isnan(salary_lpa) AND city IS NOT NULL
 """
 
 
+# The clean view as a DuckDB common table expression, for the oracles of later queries.
+CLEAN_CTE = f"clean AS ({CLEAN_POSTINGS_SQL})"
+
+
 def is_clean() -> F.Column:
     """A row is usable for pay statistics when it has a salary and a city."""
     return F.col("salary_lpa").isNotNull() & ~F.isnan("salary_lpa") & F.col("city").isNotNull()
@@ -146,7 +150,7 @@ def split_valid(postings: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 QUARANTINE_POSTINGS_SQL = """
 SELECT *, list_filter([CASE WHEN salary_lpa IS NULL OR isnan(salary_lpa) THEN 'salary_missing' END,
-                       CASE WHEN city IS NULL THEN 'city_missing' END], x -> x IS NOT NULL) AS reasons
+                       CASE WHEN city IS NULL THEN 'city_missing' END], lambda x: x IS NOT NULL) AS reasons
 FROM postings
 WHERE salary_lpa IS NULL OR isnan(salary_lpa) OR city IS NULL
 """

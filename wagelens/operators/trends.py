@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import month_label, parse_posted_date
 from .requests import join_requests, request_keys, rolled_partials
+from .resolve import RESOLVED_CTE
+from .staging import CLEAN_CTE
 
 FACETS = {"job_title": "job_titles", "experience_level": "experience_levels", "work_mode": "work_modes"}
 FACET_COLS = list(FACETS)
@@ -53,3 +55,23 @@ def hiring_trends(resolved_clean: DataFrame, trend_requests: DataFrame) -> DataF
         .groupBy("request_id", "period", "split_value")
         .agg(F.sum("jobs").alias("job_count"), (F.sum("sal_sum") / F.sum("rows")).alias("avg_salary_lpa"))
     )
+
+
+# Oracle (DuckDB): every trend request joined to every posting it keeps.
+HIRING_TRENDS_SQL = f"""
+WITH {CLEAN_CTE}, {RESOLVED_CTE},
+d AS (SELECT *, CASE WHEN regexp_full_match(date_posted, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+                     THEN try_strptime(date_posted, '%Y-%m-%d')::DATE END AS posted FROM resolved)
+SELECT r.request_id,
+       CASE WHEN r.grain = 'Q' THEN CAST(year(p.posted) AS VARCHAR) || 'Q' || CAST(quarter(p.posted) AS VARCHAR)
+            ELSE strftime(p.posted, '%Y-%m') END AS period,
+       CASE WHEN r.split_by = 'city' THEN p.resolved_city ELSE p.industry END AS split_value,
+       count(p.job_id) AS job_count, avg(p.salary_lpa) AS avg_salary_lpa
+FROM trend_requests r JOIN d p
+  ON list_contains(r.cities, p.resolved_city) AND list_contains(r.industries, p.industry)
+ AND (len(r.job_titles) = 0 OR list_contains(r.job_titles, p.job_title))
+ AND (len(r.experience_levels) = 0 OR list_contains(r.experience_levels, p.experience_level))
+ AND (len(r.work_modes) = 0 OR list_contains(r.work_modes, p.work_mode))
+WHERE p.posted IS NOT NULL
+GROUP BY ALL
+"""
