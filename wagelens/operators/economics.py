@@ -44,24 +44,19 @@ def _costs(city_costs: DataFrame) -> DataFrame:
     return city_costs.select("city", *COST_COLUMNS)
 
 
-def city_mart(postings: DataFrame, city_costs: DataFrame) -> DataFrame:
-    """Postings per city and tier with rounded mean pay and rating, joined to costs.
-
-    ``total_jobs`` counts non-null job ids; a null tier is its own group. Disposable
-    income and purchasing power derive from the rounded mean salary and are
-    rounded again, half away from zero.
-    """
-    groups = (
-        clean_postings(postings)
-        .groupBy("city", "location_tier")
-        .agg(
-            F.count("job_id").alias("total_jobs"),
-            decimal_sum("salary_lpa").alias("_sal_sum"),
-            F.count("salary_lpa").alias("_sal_n"),
-            decimal_sum("company_rating").alias("_rat_sum"),
-            F.count("company_rating").alias("_rat_n"),
-        )
+def mart_partials(clean: DataFrame) -> DataFrame:
+    """Additive partial sums per (city, tier): the state the mart is built from."""
+    return clean.groupBy("city", "location_tier").agg(
+        F.count("job_id").alias("total_jobs"),
+        decimal_sum("salary_lpa").alias("_sal_sum"),
+        F.count("salary_lpa").alias("_sal_n"),
+        decimal_sum("company_rating").alias("_rat_sum"),
+        F.count("company_rating").alias("_rat_n"),
     )
+
+
+def mart_from_partials(groups: DataFrame, city_costs: DataFrame) -> DataFrame:
+    """Finish the mart from partial sums: rounded means, costs, disposable income and ratio."""
     salary = rounded_mean(F.col("_sal_sum"), F.col("_sal_n"))
     rating = rounded_mean(F.col("_rat_sum"), F.col("_rat_n"))
     joined = groups.withColumns({"_salary": salary, "_rating": rating}).join(_costs(city_costs), "city", "left")
@@ -70,7 +65,7 @@ def city_mart(postings: DataFrame, city_costs: DataFrame) -> DataFrame:
     return joined.select(
         "city",
         "location_tier",
-        "total_jobs",
+        F.col("total_jobs").cast("long").alias("total_jobs"),
         F.col("_salary").cast("double").alias("avg_salary_lpa"),
         *COST_COLUMNS,
         F.round(F.col("_salary") - expenses, 2).cast("double").alias("avg_disposable_income_lpa"),
@@ -81,6 +76,17 @@ def city_mart(postings: DataFrame, city_costs: DataFrame) -> DataFrame:
     )
 
 
+def city_mart(postings: DataFrame, city_costs: DataFrame) -> DataFrame:
+    """Postings per city and tier with rounded mean pay and rating, joined to costs.
+
+    ``total_jobs`` counts non-null job ids; a null tier is its own group. Disposable
+    income and purchasing power derive from the rounded mean salary and are
+    rounded again, half away from zero. The 17-row cost table joins after the
+    aggregate, so only one partial row per group and task is shuffled.
+    """
+    return mart_from_partials(mart_partials(clean_postings(postings)), city_costs)
+
+
 # Oracle for the mart over views postings and city_costs (DuckDB). Means are
 # rounded from integer cents so a half cent always rounds up.
 CITY_MART_SQL = """
