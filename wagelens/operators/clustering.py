@@ -14,6 +14,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from .economics import CITY_MART_SQL
+
 FEATURES = ["avg_salary_lpa", "estimated_expenses_lpa", "total_jobs", "avg_company_rating"]
 Z_NAMES = ["z_salary", "z_expenses", "z_jobs", "z_rating"]
 K = 4
@@ -154,3 +156,46 @@ def cluster_profile(clustered: DataFrame) -> DataFrame:
     return cluster_means(clustered.where(F.col("cluster_id").isNotNull())).select(
         F.col("cluster_id").cast("int"), "cities", "mean_salary", "mean_expenses"
     )
+
+
+# --- oracles (DuckDB) ---------------------------------------------------------
+
+STANDARDIZE_FEATURES_SQL = f"""
+WITH mart AS ({CITY_MART_SQL}),
+c AS (SELECT * FROM mart WHERE avg_salary_lpa IS NOT NULL AND estimated_expenses_lpa IS NOT NULL
+      AND total_jobs IS NOT NULL AND avg_company_rating IS NOT NULL)
+SELECT city, location_tier,
+  coalesce((avg_salary_lpa - avg(avg_salary_lpa) OVER ()) / nullif(stddev_pop(avg_salary_lpa) OVER (), 0), 0.0) AS z_salary,
+  coalesce((estimated_expenses_lpa - avg(estimated_expenses_lpa) OVER ())
+           / nullif(stddev_pop(estimated_expenses_lpa) OVER (), 0), 0.0) AS z_expenses,
+  coalesce((total_jobs - avg(total_jobs) OVER ()) / nullif(stddev_pop(total_jobs) OVER (), 0), 0.0) AS z_jobs,
+  coalesce((avg_company_rating - avg(avg_company_rating) OVER ())
+           / nullif(stddev_pop(avg_company_rating) OVER (), 0), 0.0) AS z_rating
+FROM c
+"""
+
+NAME_ARCHETYPES_STAND_IN_SQL = f"""
+WITH mart AS ({CITY_MART_SQL}),
+m AS (SELECT city, location_tier, avg_salary_lpa, estimated_expenses_lpa,
+             CAST(ntile(4) OVER (ORDER BY avg_salary_lpa, city NULLS LAST, location_tier NULLS LAST) - 1 AS INTEGER)
+               AS cluster_id
+      FROM mart WHERE avg_salary_lpa IS NOT NULL AND estimated_expenses_lpa IS NOT NULL),
+k AS (SELECT cluster_id, avg(avg_salary_lpa) AS mean_salary, avg(estimated_expenses_lpa) AS mean_expenses
+      FROM m GROUP BY cluster_id),
+q AS (SELECT *, CASE WHEN mean_salary >= (SELECT median(mean_salary) FROM k)
+                     THEN CASE WHEN mean_expenses >= (SELECT median(mean_expenses) FROM k)
+                               THEN 'Metro Wealth Hubs' ELSE 'High-Yield Hidden Gems' END
+                     ELSE CASE WHEN mean_expenses >= (SELECT median(mean_expenses) FROM k)
+                               THEN 'Cost-of-Living Traps' ELSE 'Budget Growth Zones' END END AS quadrant,
+             row_number() OVER (ORDER BY mean_salary DESC, cluster_id) AS r
+      FROM k),
+n AS (SELECT cluster_id, mean_salary, mean_expenses,
+             CASE WHEN (SELECT count(DISTINCT quadrant) FROM q) < (SELECT count(*) FROM q)
+                  THEN ['Metro Wealth Hubs', 'High-Yield Hidden Gems', 'Cost-of-Living Traps',
+                        'Budget Growth Zones'][r]
+                  ELSE quadrant END AS archetype
+      FROM q)
+SELECT m.city, m.location_tier, m.cluster_id, n.mean_salary, n.mean_expenses, n.archetype
+FROM m JOIN n ON n.cluster_id = m.cluster_id
+WHERE (SELECT count(*) FROM m) >= 4
+"""

@@ -92,3 +92,20 @@ def table_profile(spark: SparkSession, folder: str, names: list[str]) -> DataFra
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def _token_null(col: str) -> str:
+    listed = ", ".join("'" + t.replace("'", "''") + "'" for t in MISSING_TOKENS)
+    return f"CASE WHEN {col} IN ({listed}) THEN NULL ELSE {col} END AS {col}"
+
+
+# Oracle (DuckDB) for the ingested raw postings table.
+INGEST_POSTINGS_SQL = f"""
+SELECT {_token_null('job_id')}, {_token_null('job_title')}, {_token_null('company')}, {_token_null('industry')},
+       {_token_null('city')}, {_token_null('location_tier')}, {_token_null('experience_level')},
+       {_token_null('work_mode')},
+       CASE WHEN isnan(salary_lpa) THEN NULL ELSE salary_lpa END AS salary_lpa,
+       CASE WHEN isnan(company_rating) THEN NULL ELSE company_rating END AS company_rating,
+       {_token_null('date_posted')}, {_token_null('skills_required')}, ingested_at
+FROM postings
+"""

@@ -12,6 +12,7 @@ from ..functions.text import split_skill_list
 from ..operators import economics, quality, staging
 from ..operators.resolve import with_resolved_city
 from ..sources.tables import CityOrder
+from ..operators.resolve import RESOLVED_CTE
 from ..sources.warehouse import read_if_present
 
 POSTINGS_STREAM_SCHEMA = schemas.POSTINGS
@@ -136,3 +137,24 @@ def stream_upsert_postings(spark: SparkSession, landing: str, checkpoint: str, o
     _run(raw, checkpoint, merge, mode="append")
     last = spark.read.parquet(f"{output}/commit_log").agg(F.max("version")).first()[0]
     return spark.read.parquet(f"{output}/version={last}")
+
+
+# --- oracles (DuckDB): the final results once every row has arrived -----------
+
+STREAM_MONTHLY_HIRING_SQL = f"""
+WITH {staging.CLEAN_CTE}, {RESOLVED_CTE},
+d AS (SELECT *, CASE WHEN regexp_full_match(date_posted, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+                     THEN try_strptime(date_posted, '%Y-%m-%d')::DATE END AS posted FROM resolved)
+SELECT resolved_city AS city, strftime(posted, '%Y-%m') AS period, count(job_id) AS job_count,
+       avg(salary_lpa) AS avg_salary_lpa
+FROM d WHERE posted IS NOT NULL GROUP BY ALL
+"""
+
+STREAM_SKILL_DEMAND_SQL = """
+SELECT trim(piece, ' ') AS skill, count(*) AS mentions, avg(salary_lpa) AS avg_salary_lpa
+FROM (SELECT unnest(CASE WHEN skills_required = '' THEN [''] ELSE string_split(skills_required, ',') END) AS piece,
+             salary_lpa
+      FROM postings
+      WHERE salary_lpa IS NOT NULL AND NOT isnan(salary_lpa) AND city IS NOT NULL AND skills_required IS NOT NULL)
+GROUP BY 1
+"""
