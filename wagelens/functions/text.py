@@ -30,12 +30,9 @@ def split_skill_list(c: Column | str) -> Column:
 
 
 def code_point_sum(c: Column | str) -> Column:
-    """Sum of the Unicode code points of a string (0 for the empty string)."""
-    c = _col(c)
-    return F.when(F.length(c) == 0, F.lit(0).cast("long")).otherwise(
-        F.aggregate(
-            F.sequence(F.lit(1), F.length(c)),
-            F.lit(0).cast("long"),
-            lambda acc, i: acc + F.ascii(F.substring(c, i, 1)).cast("long"),
-        )
-    )
+    """Sum of the Unicode code points of a string (0 for the empty string).
+
+    Splitting on the empty pattern yields whole code points (surrogate pairs
+    stay together), and ``ascii`` returns the code point of a character.
+    """
+    return F.aggregate(F.split(_col(c), ""), F.lit(0).cast("long"), lambda acc, ch: acc + F.ascii(ch).cast("long"))

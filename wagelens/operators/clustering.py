@@ -9,6 +9,8 @@ cluster's mean pay and cost with the medians of the cluster means.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, Window
@@ -62,12 +64,16 @@ def kmeans_clusters(z: DataFrame, mart: DataFrame, k: int = K, starts: int = STA
     if distinct_points < k:
         raise ValueError(f"k-means needs at least {k} distinct rows, got {distinct_points}")
     points = VectorAssembler(inputCols=Z_NAMES, outputCol="features").transform(z).cache()
-    best, best_cost = None, None
-    for i in range(starts):
+
+    def fit(i: int):
         model = KMeans(k=k, seed=seed + i, maxIter=300, tol=1e-12).fit(points)
-        cost = model.summary.trainingCost
-        if best_cost is None or cost < best_cost:
-            best, best_cost = model, cost
+        return model.summary.trainingCost, i, model
+
+    # The starts are independent Spark jobs; submitting them together lets the
+    # scheduler run them side by side. Ties in cost go to the earliest seed.
+    with ThreadPoolExecutor(max_workers=min(starts, 4)) as pool:
+        fits = list(pool.map(fit, range(starts)))
+    best = min(fits, key=lambda f: (f[0], f[1]))[2]
     assigned = best.transform(points).select(*KEYS, F.col("prediction").alias("raw_cluster"))
     points.unpersist()
     with_salary = assigned.join(mart.select(*KEYS, "avg_salary_lpa"), [assigned[c].eqNullSafe(mart[c]) for c in KEYS])

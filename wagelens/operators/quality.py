@@ -46,18 +46,20 @@ def latest_versions(rows: DataFrame) -> DataFrame:
     """The current table: per job id the rows at its latest arrival, each distinct row once.
 
     Rows without a job id cannot be matched and are kept, each distinct row once.
-    The latest arrival per job id is a partial aggregate; rows are then matched to
-    it on (job_id, ingested_at), a key that spreads even a hot job id over tasks.
+    The latest arrival per job id is a partial aggregate; rows are matched to it
+    on (job_id, ingested_at), a key that spreads even a hot job id over tasks,
+    with a hash join that needs no sort.
     """
     rows = rows.select(*POSTING_COLUMNS)
     latest = (
         rows.where(F.col("job_id").isNotNull())
         .groupBy("job_id")
         .agg(F.max("ingested_at").alias("ingested_at"))
+        .withColumn("_latest", F.lit(True))
     )
-    keyed = rows.join(latest, ["job_id", "ingested_at"], "left_semi")
-    unkeyed = rows.where(F.col("job_id").isNull())
-    return keyed.select(*POSTING_COLUMNS).unionByName(unkeyed).dropDuplicates(POSTING_COLUMNS)
+    marked = rows.join(latest.hint("shuffle_hash"), ["job_id", "ingested_at"], "left")
+    kept = marked.where(F.col("job_id").isNull() | F.col("_latest")).select(*POSTING_COLUMNS)
+    return kept.dropDuplicates(POSTING_COLUMNS)
 
 
 def merge_postings(current: DataFrame, arriving: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ expression plus two broadcast lookups, so it runs inside the scan stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.tables import CityOrder
@@ -20,15 +20,25 @@ REMOTE = "Remote"
 
 
 def with_home_city(df: DataFrame, company_cities: DataFrame, city_order: CityOrder,
-                   company_col: str = "company") -> DataFrame:
-    """Add ``_home_city`` and ``_home_source`` for the employer in ``company_col``."""
+                   company_col: str = "company", needed: Column | None = None) -> DataFrame:
+    """Add ``_home_city`` and ``_home_source`` for the employer in ``company_col``.
+
+    ``needed`` limits the (per-row, CPU-only) name stripping and code-point sum
+    to the rows that use the result; other rows get nulls.
+    """
+    needed = F.lit(True) if needed is None else needed
     lookup = company_cities.select(F.col("company").alias("_stripped"), F.col("city").alias("_listed_city"))
     order = city_order.table.select(F.col("pos").alias("_pos"), F.col("city").alias("_picked_city"))
     n = max(city_order.size, 1)
     out = (
-        df.withColumn("_stripped", strip_ws(F.col(company_col)))
+        df.withColumn("_stripped", F.when(needed, strip_ws(F.col(company_col))))
         .join(lookup, "_stripped", "left")
-        .withColumn("_pos", (F.pmod(code_point_sum("_stripped"), F.lit(n)) + 1).cast("int"))
+        .withColumn(
+            "_pos",
+            F.when(needed & F.col("_listed_city").isNull(), F.pmod(code_point_sum("_stripped"), F.lit(n)) + 1).cast(
+                "int"
+            ),
+        )
         .join(order, "_pos", "left")
     )
     home = (
@@ -48,8 +58,9 @@ def with_home_city(df: DataFrame, company_cities: DataFrame, city_order: CityOrd
 
 def with_resolved_city(df: DataFrame, company_cities: DataFrame, city_order: CityOrder) -> DataFrame:
     """Add ``resolved_city``: the city, or the employer's home city for ``Remote``."""
-    out = with_home_city(df, company_cities, city_order)
-    resolved = F.when(F.col("city") == REMOTE, F.col("_home_city")).otherwise(F.col("city"))
+    remote = F.col("city") == REMOTE
+    out = with_home_city(df, company_cities, city_order, needed=remote)
+    resolved = F.when(remote, F.col("_home_city")).otherwise(F.col("city"))
     return out.withColumn("resolved_city", resolved).drop("_home_city", "_home_source")
 
 

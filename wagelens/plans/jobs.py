@@ -13,13 +13,14 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import economics, heavy_hitters, quality, staging
-from ..schemas import POSTING_COLUMNS, TABLES
+from ..operators import economics, heavy_hitters, staging
+from ..schemas import TABLES
 from ..session import fresh_location
 from ..sources.ingest import ingest_postings, table_profile
 from ..sources.tables import table_path
 from ..sources.warehouse import read_if_present, replace_table
 from .inputs import Inputs
+from .upsert import run_upsert_job
 
 INPUT_TABLES = list(TABLES)
 
@@ -96,38 +97,7 @@ def approx_top_demand_skills(spark: SparkSession, folder: str) -> DataFrame:
     return heavy_hitters.heavy_hitters(mentions, "skill")
 
 
-def run_upsert_job(spark: SparkSession, arrivals: DataFrame, output: str, batch_col: str = "ingested_at",
-                   grain: str = "month") -> DataFrame:
-    """Merge arrivals into the current-postings table batch by batch, in arrival order.
-
-    Batches are the arrival ``grain`` periods of ``batch_col``. After each batch the
-    merged table is written as a new version and a one-row commit record names
-    the last finished batch; a restart resumes after it. Merging is idempotent,
-    so a batch that was written but not recorded can be merged again safely.
-    """
-    period = F.date_trunc(grain, F.col(batch_col))
-    batches = [r[0] for r in arrivals.select(period.alias("b")).distinct().orderBy("b").collect()]
-    commits = read_if_present(spark, f"{output}/commit_log")
-    done = commits.agg(F.max("batch")).first()[0] if commits is not None else None
-    current = None
-    if done is not None:
-        current = spark.read.parquet(f"{output}/version={commits.agg(F.max('version')).first()[0]}")
-    version = 0 if done is None else commits.agg(F.max("version")).first()[0]
-    for b in batches:
-        if done is not None and b <= done:
-            continue
-        batch = arrivals.where(period == F.lit(b)).select(*POSTING_COLUMNS)
-        merged = quality.latest_versions(batch) if current is None else quality.merge_postings(current, batch)
-        version += 1
-        current = replace_table(merged, f"{output}/version={version}")
-        record = spark.createDataFrame([(b, version)], "batch timestamp_ntz, version int")
-        record.write.mode("append").parquet(f"{output}/commit_log")
-    if current is None:
-        return quality.latest_versions(arrivals.where(F.lit(False)))
-    return current
-
-
 def current_postings_table(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the raw postings quarter by quarter of arrival into a fresh current-postings table."""
     arrivals = Inputs(spark, folder).raw_postings
-    return run_upsert_job(spark, arrivals, fresh_location(spark, "current_postings"), grain="quarter")
+    return run_upsert_job(spark, arrivals, fresh_location(spark, "current_postings"), grain="quarter", compact_every=16)

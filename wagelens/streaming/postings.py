@@ -9,11 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 from .. import schemas
 from ..functions.dates import month_label, parse_posted_date
 from ..functions.text import split_skill_list
-from ..operators import economics, quality, staging
+from ..operators import economics, staging
 from ..operators.resolve import with_resolved_city
 from ..sources.tables import CityOrder
 from ..operators.resolve import RESOLVED_CTE
-from ..sources.warehouse import read_if_present
+from ..plans.upsert import CurrentPostings
 
 POSTINGS_STREAM_SCHEMA = schemas.POSTINGS
 
@@ -111,32 +111,18 @@ def stream_skill_demand(spark: SparkSession, landing: str, checkpoint: str, outp
 
 
 def stream_upsert_postings(spark: SparkSession, landing: str, checkpoint: str, output: str,
-                           files_per_batch: int = 1) -> DataFrame:
+                           files_per_batch: int = 1, compact_every: int = 8) -> DataFrame:
     """Merge each micro-batch of arrivals into the current-postings table by job id.
 
-    Every micro-batch writes a new version of the table, then a commit record;
-    the current table is the version named by the newest record. Merging is
-    idempotent, so a micro-batch replayed after a stop changes nothing.
+    Micro-batch ``n`` is recorded as batch ``n + 1`` of the table; a micro-batch
+    replayed after a stop is recognised and skipped. Returns the current table.
     """
+    table = CurrentPostings(spark, output, compact_every)
     raw = spark.readStream.schema(POSTINGS_STREAM_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(
         landing
     )
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        commits = read_if_present(spark, f"{output}/commit_log")
-        last = commits.agg(F.max("version")).first()[0] if commits is not None else None
-        if last is not None and last >= batch_id:
-            return
-        if last is None:
-            merged = quality.latest_versions(batch)
-        else:
-            merged = quality.merge_postings(spark.read.parquet(f"{output}/version={last}"), batch)
-        merged.write.mode("overwrite").parquet(f"{output}/version={batch_id}")
-        spark.createDataFrame([(batch_id,)], "version long").write.mode("append").parquet(f"{output}/commit_log")
-
-    _run(raw, checkpoint, merge, mode="append")
-    last = spark.read.parquet(f"{output}/commit_log").agg(F.max("version")).first()[0]
-    return spark.read.parquet(f"{output}/version={last}")
+    _run(raw, checkpoint, lambda batch, batch_id: table.append(batch, batch_id + 1), mode="append")
+    return table.read()
 
 
 # --- oracles (DuckDB): the final results once every row has arrived -----------
