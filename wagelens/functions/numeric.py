@@ -48,3 +48,12 @@ def round_double(c: Column | str, places: int = 2) -> Column:
 def decimal_of(c: Column | str, precision: int = 20, scale: int = 6) -> Column:
     """The exact decimal form of a short double such as a cost or a cost index."""
     return _col(c).cast(f"decimal({precision},{scale})")
+
+
+def exact_mean(c: Column | str) -> Column:
+    """Mean of a double column from an exact decimal sum, as a double.
+
+    Unlike a floating-point average, the result does not depend on the order in
+    which partial sums are merged, so the same mean computed twice is identical.
+    """
+    return F.avg(_col(c).cast(SUM_DECIMAL)).cast("double")

@@ -12,12 +12,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import month_label, parse_posted_date
-from ..functions.numeric import round_double
-from .economics import COST_COLUMNS, DEFAULT_COST_INDEX, DEFAULT_EXPENSES, DEFAULT_NUMBEO
-from .economics import START_TABLE_CTE
-from .staging import CLEAN_CTE
+from ..functions.numeric import exact_mean, round_double
+from .economics import COST_COLUMNS, DEFAULT_COST_INDEX, DEFAULT_EXPENSES, DEFAULT_NUMBEO, START_TABLE_CTE
 from .requests import join_requests, request_keys, rolled_partials
 from .resolve import RESOLVED_CTE
+from .staging import CLEAN_CTE
 
 FACETS = {"job_title": "job_titles", "experience_level": "experience_levels", "work_mode": "work_modes"}
 FACET_COLS = list(FACETS)
@@ -185,7 +184,7 @@ def benchmark_salary(clean: DataFrame, facet_requests: DataFrame) -> DataFrame:
     per_request = join_requests(keys, partials, FACET_COLS).groupBy("request_id").agg(
         F.sum("rows").alias("rows"), F.sum("sal_sum").alias("sal_sum")
     )
-    overall = clean.agg(F.avg("salary_lpa")).first()[0]
+    overall = clean.agg(exact_mean("salary_lpa")).first()[0]
     out = facet_requests.select("request_id").join(per_request, "request_id", "left")
     matched = F.coalesce("rows", F.lit(0)).cast("long")
     return out.select(

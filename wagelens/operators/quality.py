@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.dates import month_label, parse_posted_date
 from ..schemas import POSTING_COLUMNS
 
 
@@ -76,3 +77,41 @@ SELECT DISTINCT p.* FROM postings p
 WHERE p.job_id IS NULL
    OR p.ingested_at = (SELECT max(q.ingested_at) FROM postings q WHERE q.job_id = p.job_id)
 """
+
+
+LATE_DAYS = 30
+
+
+def arrival_delays(postings: DataFrame, late_days: int = LATE_DAYS) -> DataFrame:
+    """Per posting month: rows, rows arriving ``late_days`` or more days after their
+    posting date, that share, and the longest delay in days.
+
+    Rows without a valid posting date are left out. Late rows are the ones a
+    windowed stream with a short watermark would drop, so this report shows how
+    long state must be kept.
+    """
+    posted = parse_posted_date("date_posted")
+    delay = F.datediff(F.to_date("ingested_at"), posted)
+    rows = postings.select(month_label(posted).alias("month"), delay.alias("delay_days")).where(
+        F.col("month").isNotNull()
+    )
+    late = F.col("delay_days") >= late_days
+    return rows.groupBy("month").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count(F.when(late, 1)).alias("late_rows"),
+        (F.count(F.when(late, 1)) / F.count(F.lit(1))).alias("late_share"),
+        F.max("delay_days").cast("int").alias("max_delay_days"),
+    )
+
+
+ARRIVAL_DELAYS_SQL = """
+WITH d AS (
+  SELECT CASE WHEN regexp_full_match(date_posted, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+              THEN try_strptime(date_posted, '%Y-%m-%d')::DATE END AS posted, ingested_at
+  FROM postings)
+SELECT strftime(posted, '%Y-%m') AS month, count(*) AS rows,
+       count(*) FILTER (WHERE CAST(ingested_at AS DATE) - posted >= 30) AS late_rows,
+       count(*) FILTER (WHERE CAST(ingested_at AS DATE) - posted >= 30) / count(*) AS late_share,
+       CAST(max(CAST(ingested_at AS DATE) - posted) AS INTEGER) AS max_delay_days
+FROM d WHERE posted IS NOT NULL GROUP BY 1
+"""

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.numeric import rounded_mean
+from ..functions.numeric import exact_mean, rounded_mean
 from ..functions.text import strip_ws
 from .requests import join_requests, request_keys, rolled_partials
 from .staging import CLEAN_CTE, SKILL_FACTS_SQL, clean_postings, weighted_skill_facts
@@ -164,7 +164,7 @@ def premium_skills(role_stats: DataFrame, k: int = 10) -> DataFrame:
 
 def skill_premium_over_average(postings: DataFrame) -> DataFrame:
     """Per skill: how far the mean salary of its mentions sits from the overall mean, in percent."""
-    overall = clean_postings(postings).agg(F.avg("salary_lpa")).first()[0]
+    overall = clean_postings(postings).agg(exact_mean("salary_lpa")).first()[0]
     per_skill = weighted_skill_facts(postings, keys=[])
     avg = F.col("salary_sum") / F.col("mentions")
     return per_skill.select(

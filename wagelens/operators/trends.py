@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.dates import month_label, parse_posted_date
-from .requests import join_requests, request_keys, rolled_partials
 from .resolve import RESOLVED_CTE
 from .staging import CLEAN_CTE
 
@@ -27,27 +26,41 @@ def _quarter_of_month(month: F.Column) -> F.Column:
     return F.concat(F.substring(month, 1, 4), F.lit("Q"), (F.floor((m - 1) / 3) + 1).cast("int").cast("string"))
 
 
+def _listed(values: str, col: str) -> F.Column:
+    """An empty list keeps every row; otherwise the value must be in the list."""
+    return (F.size(values) == 0) | F.coalesce(F.array_contains(values, F.col(col)), F.lit(False))
+
+
 def hiring_trends(resolved_clean: DataFrame, trend_requests: DataFrame) -> DataFrame:
-    """Per request, period and split value: non-null job ids and mean salary."""
+    """Per request, period and split value: non-null job ids and mean salary.
+
+    Postings are aggregated once to partial sums per resolved city, industry,
+    title, experience, mode and month. A trend request always names its cities
+    and industries, so it is exploded into (city, industry) pairs and
+    equi-joined on them; the optional title, experience and mode lists are then
+    a filter on the joined partials.
+    """
     month = month_label(parse_posted_date("date_posted"))
     fine = (
         resolved_clean.withColumn("month", month)
         .where(F.col("month").isNotNull())
-        .groupBy(*FACET_COLS, "resolved_city", "industry", "month")
+        .groupBy("resolved_city", "industry", *FACET_COLS, "month")
         .agg(
             F.count("job_id").alias("jobs"),
             F.sum("salary_lpa").alias("sal_sum"),
             F.count(F.lit(1)).alias("rows"),
         )
     )
-    partials = rolled_partials(fine, FACET_COLS, ["resolved_city", "industry", "month"], ["jobs", "sal_sum", "rows"])
     keys = (
-        request_keys(trend_requests, FACETS, carry=["cities", "industries", "split_by", "grain"])
-        .withColumn("resolved_city", F.explode(F.array_distinct("cities")))
-        .withColumn("industry", F.explode(F.array_distinct("industries")))
-        .drop("cities", "industries")
+        trend_requests.select("request_id", "split_by", "grain", *FACETS.values(),
+                              F.explode(F.array_distinct("cities")).alias("resolved_city"), "industries")
+        .select("*", F.explode(F.array_distinct("industries")).alias("industry"))
+        .drop("industries")
+    )
+    joined = keys.join(fine, ["resolved_city", "industry"]).where(
+        _listed("job_titles", "job_title") & _listed("experience_levels", "experience_level")
+        & _listed("work_modes", "work_mode")
     )
-    joined = join_requests(keys, partials, FACET_COLS, extra_on=["resolved_city", "industry"])
     period = F.when(F.col("grain") == "Q", _quarter_of_month(F.col("month"))).otherwise(F.col("month"))
     split = F.when(F.col("split_by") == "city", F.col("resolved_city")).otherwise(F.col("industry"))
     return (

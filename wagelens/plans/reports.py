@@ -216,3 +216,8 @@ def duplicate_job_ids(spark: SparkSession, folder: str) -> DataFrame:
 def current_postings(spark: SparkSession, folder: str) -> DataFrame:
     """The current-postings table after merging every arrival (latest version per job)."""
     return quality.latest_versions(Inputs(spark, folder).raw_postings)
+
+
+def arrival_delays(spark: SparkSession, folder: str) -> DataFrame:
+    """Per posting month, how many rows arrived a month or more after their posting date."""
+    return quality.arrival_delays(Inputs(spark, folder).raw_postings)
