@@ -19,14 +19,20 @@ def strip_ws(c: Column | str) -> Column:
     return F.regexp_replace(_col(c), rf"(?U)^{_WS_CLASS}+|{_WS_CLASS}+$", "")
 
 
-def split_skill_list(c: Column | str) -> Column:
-    """Split a comma-separated list, keeping empty pieces; trim U+0020 only.
+def skill_list_pieces(c: Column | str) -> Column:
+    """Split a comma-separated list, keeping empty pieces, untrimmed.
 
-    ``''`` is one empty piece; ``null`` stays null (no pieces).
+    ``''`` is one empty piece; ``null`` stays null (no pieces). Explode this and
+    apply ``trim_skill`` to the exploded column: trimming after the explode keeps
+    the work in generated code, where a lambda over the array would not be.
     """
     c = _col(c)
-    pieces = F.when(c == "", F.array(F.lit(""))).otherwise(F.split(c, ",", -1))
-    return F.transform(pieces, lambda p: F.trim(p))
+    return F.when(c == "", F.array(F.lit(""))).otherwise(F.split(c, ",", -1))
+
+
+def trim_skill(c: Column | str) -> Column:
+    """Trim U+0020 only from both ends of one piece of a skill list."""
+    return F.trim(_col(c))
 
 
 def code_point_sum(c: Column | str) -> Column:

@@ -167,17 +167,21 @@ def unrounded_city_table(postings: DataFrame, city_costs: DataFrame) -> DataFram
 def median_split(city_table: DataFrame) -> DataFrame:
     """Two-way archetypes: disposable income strictly above the median, or not.
 
-    The exact median is one aggregate over the (small, per-city) table; it is
-    read back as a single number and compared in a column expression.
+    The exact median is taken over the whole table in a window. The table has
+    one row per city and tier, so it is small whatever the posting volume, and
+    the split stays part of the same lazy plan (no separate job, no second scan).
     """
-    m = city_table.agg(F.median("avg_disposable_income_lpa").alias("m")).first()["m"]
-    above = F.col("avg_disposable_income_lpa") > F.lit(m) if m is not None else F.lit(False)
-    above = F.coalesce(above, F.lit(False))
-    return city_table.withColumns(
-        {
-            "cluster_id": F.when(above, 0).otherwise(1).cast("int"),
-            "archetype": F.when(above, F.lit(HIGH_YIELD)).otherwise(F.lit(COST_TRAP)),
-        }
+    median = F.median("avg_disposable_income_lpa").over(Window.partitionBy())
+    above = F.coalesce(F.col("avg_disposable_income_lpa") > F.col("_median"), F.lit(False))
+    return (
+        city_table.withColumn("_median", median)
+        .withColumns(
+            {
+                "cluster_id": F.when(above, 0).otherwise(1).cast("int"),
+                "archetype": F.when(above, F.lit(HIGH_YIELD)).otherwise(F.lit(COST_TRAP)),
+            }
+        )
+        .drop("_median")
     )
 
 

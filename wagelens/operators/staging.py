@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import month_label, parse_posted_date, quarter_label
 from ..functions.numeric import SUM_DECIMAL
-from ..functions.text import split_skill_list
+from ..functions.text import skill_list_pieces, trim_skill
 
 CLEAN_COLUMNS = [
     "job_id",
@@ -63,8 +63,10 @@ def clean_postings(postings: DataFrame) -> DataFrame:
 
 def explode_skills(postings: DataFrame) -> DataFrame:
     """One row per skill mention of every raw row (``job_id``, ``skill``)."""
-    return postings.where(F.col("skills_required").isNotNull()).select(
-        "job_id", F.explode(split_skill_list("skills_required")).alias("skill")
+    return (
+        postings.where(F.col("skills_required").isNotNull())
+        .select("job_id", F.explode(skill_list_pieces("skills_required")).alias("skill"))
+        .withColumn("skill", trim_skill("skill"))
     )
 
 

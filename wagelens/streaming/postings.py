@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from .. import schemas
 from ..functions.dates import month_label, parse_posted_date
-from ..functions.text import split_skill_list
+from ..functions.text import skill_list_pieces, trim_skill
 from ..operators import economics, staging
 from ..operators.resolve import with_resolved_city
 from ..sources.tables import CityOrder
@@ -96,7 +96,9 @@ def stream_skill_demand(spark: SparkSession, landing: str, checkpoint: str, outp
     clean = read_postings_stream(spark, landing, files_per_batch).where(
         staging.is_clean() & F.col("skills_required").isNotNull()
     )
-    mentions = clean.select(F.explode(split_skill_list("skills_required")).alias("skill"), "salary_lpa")
+    mentions = clean.select(F.explode(skill_list_pieces("skills_required")).alias("skill"), "salary_lpa").withColumn(
+        "skill", trim_skill("skill")
+    )
     running = mentions.groupBy("skill").agg(
         F.count(F.lit(1)).alias("mentions"), F.sum("salary_lpa").alias("_s")
     )
