@@ -1,9 +1,14 @@
-"""Lookup loading: size checks before broadcasting, and their memo across rewrites."""
+"""Loading: table profiles, size checks before broadcasting, and their memo across rewrites."""
 
 from __future__ import annotations
 
+import os
+
+import pyarrow.parquet as pq
+
 from wagelens.session import fresh_location
-from wagelens.sources.tables import load_lookups, table_rows
+from wagelens.sources.ingest import table_profile
+from wagelens.sources.tables import load_lookups, table_path, table_rows
 
 
 def _write_costs(spark, folder, cities):
@@ -30,3 +35,18 @@ def test_only_small_lookups_are_broadcast(spark):
     large = load_lookups(spark, folder, max_rows=19).city_costs
     assert "broadcast" in small._jdf.queryExecution().analyzed().toString().lower()
     assert "broadcast" not in large._jdf.queryExecution().analyzed().toString().lower()
+
+
+def test_table_profile_matches_parquet_footers(spark, data_root):
+    names = ["postings", "city_costs", "city_coords", "company_cities", "city_order", "salary_requests",
+             "seeker_requests", "trend_requests", "facet_requests"]
+    for sub in ("sf0.01", "odd"):
+        folder = os.path.join(data_root, sub)
+        got = {r["table_name"]: r for r in table_profile(spark, folder, names).collect()}
+        assert sorted(got) == sorted(names)
+        for name in names:
+            meta = pq.ParquetFile(table_path(folder, name)).metadata
+            cols = [c.lower() for c in pq.read_schema(table_path(folder, name)).names]
+            assert got[name]["row_count"] == meta.num_rows
+            assert got[name]["column_count"] == len(cols)
+            assert list(got[name]["column_names"]) == cols
