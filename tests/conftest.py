@@ -5,13 +5,12 @@ from __future__ import annotations
 import datetime
 import math
 import os
-import tempfile
 
 import duckdb
 import pandas as pd
 import pytest
 
-from wagelens.session import local_session
+from wagelens.session import checkpoint_root, local_session
 
 TABLES = [
     "postings",
@@ -30,8 +29,8 @@ TABLES = [
 def spark():
     s = local_session(4, shuffle_partitions=8, app="wagelens-tests")
     s.sparkContext.setLogLevel("ERROR")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="wagelens-tests-"))
+    # The session's checkpoint folder, or a fresh one when none is configured.
+    checkpoint_root(s)
     yield s
 
 

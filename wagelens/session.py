@@ -33,17 +33,17 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints, stream progress and written tables.
 
-    Read from ``spark.checkpoint.dir``. Only when the setting is absent (a local
-    test session) is a fresh temporary folder created and recorded in the session.
+    Read from ``spark.checkpoint.dir``, else from the context's checkpoint folder.
+    Only when neither is set (a local test session) is a fresh temporary folder
+    created and made the context's checkpoint folder; ``spark.checkpoint.dir``
+    itself is a core setting that cannot change once the session runs.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
     if not root:
         root = tempfile.mkdtemp(prefix="wagelens-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root
 
 
