@@ -107,7 +107,7 @@ def market_kpis(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def benchmark_salary(spark: SparkSession, folder: str) -> DataFrame:
-    """Reference salary per facet request."""
+    """Benchmark salary per facet request: the filtered mean, else the overall mean."""
     i = Inputs(spark, folder)
     return dashboard.benchmark_salary(i.clean, i.table("facet_requests"))
 
