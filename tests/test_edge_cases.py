@@ -118,3 +118,22 @@ def test_role_skill_frequency(edge):
     stats = skills.role_skill_stats(edge["postings"]).where(F.col("job_title") == "Dev")
     got = {r["skill"]: r["frequency_pct"] for r in stats.collect()}
     assert got == {"Python": 75.0, "SQL": 50.0, "Go": 25.0, "": 25.0}
+
+
+def test_median_split_ties_nulls_and_even_counts(spark):
+    median_split, COST_TRAP, HIGH_YIELD = economics.median_split, economics.COST_TRAP, economics.HIGH_YIELD
+    schema = "city string, avg_disposable_income_lpa double"
+    # Even count: the median is the mean of 2.0 and 3.0; a null is never above it.
+    rows = [("a", 1.0), ("b", 2.0), ("c", 3.0), ("d", 4.0), ("e", None)]
+    got = {r["city"]: (r["cluster_id"], r["archetype"])
+           for r in median_split(spark.createDataFrame(rows, schema)).collect()}
+    assert got == {"a": (1, COST_TRAP), "b": (1, COST_TRAP), "c": (0, HIGH_YIELD), "d": (0, HIGH_YIELD),
+                   "e": (1, COST_TRAP)}
+    # Values equal to the median are not strictly above it.
+    ties = [("a", 5.0), ("b", 5.0), ("c", 5.0), ("d", 9.0)]
+    got = {r["city"]: r["cluster_id"] for r in median_split(spark.createDataFrame(ties, schema)).collect()}
+    assert got == {"a": 1, "b": 1, "c": 1, "d": 0}
+    # No values at all: every row is a trap.
+    empty = [("a", None), ("b", None)]
+    got = {r["city"]: r["cluster_id"] for r in median_split(spark.createDataFrame(empty, schema)).collect()}
+    assert got == {"a": 1, "b": 1}
