@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -34,13 +34,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints, stream progress and written tables.
 
     Read from ``spark.checkpoint.dir``, else from the context's checkpoint folder.
-    Only when neither is set (a local test session) is a fresh temporary folder
-    created and made the context's checkpoint folder; ``spark.checkpoint.dir``
-    itself is a core setting that cannot change once the session runs.
+    When neither is set, a local session gets a fresh temporary folder; on a
+    cluster that is an error, since a folder on one machine is not shared.
     """
     sc = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="wagelens-")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
@@ -48,12 +49,5 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def fresh_location(spark: SparkSession, name: str) -> str:
-    """A new, unused folder under the checkpoint root for one run of a job."""
-    root = checkpoint_root(spark)
-    if root.startswith("/") or root.startswith("file:"):
-        base = root[len("file:"):] if root.startswith("file:") else root
-        os.makedirs(base, exist_ok=True)
-        return tempfile.mkdtemp(prefix=f"{name}-", dir=base)
-    import uuid
-
-    return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    """A new, unused path under the checkpoint root; whoever writes there creates the folder."""
+    return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
