@@ -14,7 +14,7 @@ import codecs
 import hashlib
 import os
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from itertools import chain, islice, pairwise
 
@@ -148,14 +148,28 @@ class Transducer:
         return out + self.states[state][1][-1][1]
 
 
+class Encoded(dict):
+    """Ids of the words met so far, encoded when first asked for. The longest unused are forgotten."""
+
+    def __init__(self, encode: Callable[[str], tuple[int, ...]]):
+        self.encode = encode
+        self.earlier: dict[str, tuple[int, ...]] = {}
+
+    def __missing__(self, word: str) -> tuple[int, ...]:
+        if len(self) >= REMEMBERED:
+            self.earlier = dict(self)
+            self.clear()
+        ids = self[word] = self.earlier.get(word) or self.encode(word)
+        return ids
+
+
 class Tokenizer:
     """Whole texts to ids and back, by a rank file and a split pattern."""
 
     def __init__(self, path: str, pattern: str = SPLIT_PATTERN):
         self.transducer = Transducer(read_ranks(path))
         self.pattern = regex.compile(pattern)
-        self.known: dict[str, tuple[int, ...]] = {}
-        self.earlier: dict[str, tuple[int, ...]] = {}
+        self.after_space = Encoded(lambda word: self._encode_word(" " + word))
 
     def _blocks(self, text: str) -> Iterator[str]:
         """``text`` cut at word borders into blocks of bounded size."""
@@ -171,16 +185,11 @@ class Tokenizer:
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of ``text``. Since a piece never runs across a space before a word, words are looked up whole."""
-        out = []
+        parts = []
         for block in self._blocks(text):
             first, *words = _WORD_BORDER.split(block)
-            if len(self.known) > REMEMBERED:
-                self.known, self.earlier = {}, self.known
-            for word in set(words):
-                if word not in self.known:
-                    self.known[word] = self.earlier.get(word) or self._encode_word(" " + word)
-            out += [self._encode_word(first), *map(self.known.__getitem__, words)]
-        return np.fromiter(chain.from_iterable(out), dtype=np.int32)
+            parts += [self._encode_word(first), *map(self.after_space.__getitem__, words)]
+        return np.fromiter(chain.from_iterable(parts), dtype=np.int32)
 
     def decode(self, ids: Iterable[int], block: int = 100_000) -> Iterator[str]:
         """The text of ``ids`` in blocks. A character whose bytes lie in several tokens waits for the last of them.
