@@ -173,7 +173,7 @@ def read_archives(files: DataFrame, payloads: bool = True) -> DataFrame:
                             rows, size = [], 0
                 yield batch_of(rows)
 
-    return files.select("path").repartition("path").mapInArrow(run, _RECORD)
+    return files.select("path").repartition(max(1, files.count())).mapInArrow(run, _RECORD)
 
 
 def archived_pages(spark, folder: str) -> DataFrame:
