@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 #: States and words beyond about so many are forgotten, and made again when needed.
-REMEMBERED = 200_000
+REMEMBERED = 100_000
 LONG_TEXT = 1_000_000
 _WORD_BORDER = re.compile(r" (?=\S)")
 
