@@ -30,8 +30,8 @@ def test_small_summaries_on_a_long_tail(spark):
     rows = [("hot",)] * 3000 + [(f"v{i % 4000}",) for i in range(6000)]
     df = spark.createDataFrame(pd.DataFrame(rows, columns=["v"])).repartition(7)
     exact = df.groupBy("v").count().toPandas().set_index("v")["count"]
-    got = heavy_hitters.heavy_hitters(df, "v", top=3, k=50).toPandas().set_index("v")["approx_mentions"]
+    got = heavy_hitters.heavy_hitters(df, "v", top=3, tracked=64).toPandas().set_index("v")["approx_mentions"]
     assert "hot" in got.index
     n = len(rows)
     for value, approx in got.items():
-        assert 0 <= exact[value] - approx <= n / 51
+        assert abs(exact[value] - approx) <= 4 * n / 64

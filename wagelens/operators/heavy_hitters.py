@@ -1,58 +1,15 @@
-"""Approximate heavy hitters with mergeable Misra-Gries summaries.
-
-Each task summarises its share of the values in at most ``k`` counters; the
-summaries are merged by adding counters per value and subtracting the
-``(k+1)``-th largest total (Agarwal et al., "Mergeable Summaries", 2012). Every
-count is underestimated by at most ``N / (k + 1)`` for ``N`` values, so with
-``k = 1999`` the error stays within ``0.0005 N`` and the ``top`` values by
-estimate contain every value whose count clears the ``top``-th true count by
-more than ``0.001 N``. Memory per task is bounded by ``k`` whatever the
-vocabulary size.
-"""
+"""Approximate heavy hitters by Spark's mergeable frequent-items sketch."""
 
 from __future__ import annotations
 
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
-
-COUNTERS = 1999
-
-
-def reduce_summary(counts: pd.Series, k: int) -> pd.Series:
-    """Keep at most ``k`` counters: subtract the (k+1)-th largest and drop the rest."""
-    if len(counts) <= k:
-        return counts
-    cut = counts.nlargest(k + 1).iloc[-1]
-    kept = counts - cut
-    return kept[kept > 0]
-
-
-def partition_summaries(values: DataFrame, col: str, k: int = COUNTERS) -> DataFrame:
-    """One Misra-Gries summary (value, count) per task, from Arrow batches."""
-    schema = StructType([StructField("value", StringType()), StructField("count", LongType())])
-
-    def summarise(batches):
-        summary = pd.Series(dtype="int64")
-        for pdf in batches:
-            counts = pdf[col].value_counts(dropna=True)
-            summary = reduce_summary(summary.add(counts, fill_value=0), k)
-        if len(summary):
-            yield pd.DataFrame({"value": summary.index.astype(str), "count": summary.values.astype("int64")})
 
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    return values.select(col).mapInPandas(summarise, schema)
+#: Values tracked at once: counts are off by less than 4 in this many of all rows.
+TRACKED = 10_000
 
 
-def heavy_hitters(values: DataFrame, col: str, top: int = 15, k: int = COUNTERS) -> DataFrame:
-    """The ``top`` values by estimated count, with their estimates (never above the truth)."""
-    merged = partition_summaries(values, col, k).groupBy("value").agg(F.sum("count").alias("count"))
-    cut_row = merged.orderBy(F.col("count").desc()).select("count").offset(k).limit(1).collect()
-    cut = cut_row[0]["count"] if cut_row else 0
-    reduced = merged.select("value", (F.col("count") - F.lit(cut)).alias("estimate")).where(F.col("estimate") > 0)
-    best = reduced.orderBy(F.col("estimate").desc(), F.col("value")).limit(top)
-    return best.select(F.col("value").alias(col), F.col("estimate").cast("long").alias("approx_mentions"))
+def heavy_hitters(values: DataFrame, col: str, top: int = 15, tracked: int = TRACKED) -> DataFrame:
+    """The ``top`` values by estimated count, with their estimates, from one pass of bounded memory."""
+    found = values.where(F.col(col).isNotNull()).agg(F.expr(f"approx_top_k(`{col}`, {top}, {tracked})").alias("top"))
+    return found.select(F.inline("top")).select(F.col("item").alias(col), F.col("count").cast("long").alias("approx_mentions"))

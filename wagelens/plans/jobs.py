@@ -73,6 +73,11 @@ class WorkingSet:
     skill_facts: DataFrame
     from_stored_clusters: bool
 
+    def release(self) -> None:
+        """Free the memory; the tables can still be read, from their sources."""
+        self.clean.unpersist()
+        self.skill_facts.unpersist()
+
 
 def load_working_set(spark: SparkSession, folder: str, clusters_table: str | None = None) -> WorkingSet:
     """Use the stored city clusters table when present; otherwise derive the city table
@@ -88,7 +93,9 @@ def load_working_set(spark: SparkSession, folder: str, clusters_table: str | Non
 
 def dashboard_start(spark: SparkSession, folder: str) -> DataFrame:
     """The dashboard's start-up city table for the data in ``folder``."""
-    return load_working_set(spark, folder).city_table
+    working = load_working_set(spark, folder)
+    working.release()  # this report needs the city table alone
+    return working.city_table
 
 
 def approx_top_demand_skills(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,4 +107,4 @@ def approx_top_demand_skills(spark: SparkSession, folder: str) -> DataFrame:
 def current_postings_table(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the raw postings quarter by quarter of arrival into a fresh current-postings table."""
     arrivals = Inputs(spark, folder).raw_postings
-    return run_upsert_job(spark, arrivals, fresh_location(spark, "current_postings"), grain="quarter", compact_every=16)
+    return run_upsert_job(spark, arrivals, fresh_location(spark, "current_postings"), grain="quarter")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ..operators import quality
 from ..schemas import POSTING_COLUMNS, POSTINGS
+from ..session import fresh_location
 from ..sources.warehouse import read_if_present, replace_table
 
 
@@ -81,16 +82,23 @@ class CurrentPostings:
 
 
 def run_upsert_job(spark: SparkSession, arrivals: DataFrame, output: str, batch_col: str = "ingested_at",
-                   grain: str = "month", compact_every: int = 8) -> DataFrame:
+                   grain: str = "month", compact_every: int = 1) -> DataFrame:
     """Merge arrivals into the current-postings table at ``output``, one arrival period at a time.
 
-    Batches are the ``grain`` periods of ``batch_col`` in order; a restart skips
-    the periods already recorded. The table is compacted after the last batch.
+    Batches are the ``grain`` periods of ``batch_col`` in order. A later run takes
+    what arrived at or after the latest time in the table, so rows that came later
+    for a period already merged are merged too; merging a row twice changes nothing.
+    New arrivals are written once, by period, and each batch reads its own part.
     """
     table = CurrentPostings(spark, output, compact_every)
-    period = F.date_trunc(grain, F.col(batch_col))
-    periods = [r[0] for r in arrivals.select(period.alias("p")).distinct().orderBy("p").collect()]
-    for number, p in enumerate(periods, start=1):
-        table.append(arrivals.where(period == F.lit(p)), number)
+    latest = table.read().agg(F.max(batch_col)).first()[0]
+    fresh = arrivals if latest is None else arrivals.where((F.col(batch_col) >= F.lit(latest)) | F.col(batch_col).isNull())
+    staged = fresh_location(spark, "arrivals")
+    fresh.withColumn("period", F.date_format(F.date_trunc(grain, batch_col), "yyyy-MM-dd")).write.partitionBy("period").parquet(staged)
+    kept = spark.read.schema(fresh.schema.add("period", "string")).parquet(staged)
+    last, _, _ = table.state()
+    periods = [row["period"] for row in kept.select("period").distinct().orderBy("period").collect()]
+    for number, period in enumerate(periods, start=last + 1):
+        table.append(kept.where(F.col("period").eqNullSafe(F.lit(period))), number)
     table.compact()
     return table.read()

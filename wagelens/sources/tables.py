@@ -46,27 +46,9 @@ def load_postings(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-# Small summaries of scanned lookup tables (row counts, the city list's size
-# and default), keyed by what they summarise and the table's exact set of data
-# files. Spark never edits a written Parquet file in place (a rewrite makes new
-# files), so the same set of files always gives the same summary.
-_SUMMARIES: dict[tuple, object] = {}
-
-
-def _summary(df: DataFrame, what: str, compute):
-    files = tuple(sorted(df.inputFiles()))
-    key = (what, files)
-    if files and key in _SUMMARIES:
-        return _SUMMARIES[key]
-    value = compute()
-    if files:
-        _SUMMARIES[key] = value
-    return value
-
-
 def table_rows(df: DataFrame) -> int:
     """Row count of ``df``, a scan of whole files with a projection (no filter)."""
-    return _summary(df, "rows", df.count)
+    return df.count()
 
 
 def checked_broadcast(df: DataFrame, max_rows: int = LOOKUP_MAX_ROWS) -> DataFrame:
@@ -120,14 +102,11 @@ class Lookups:
 def city_order_from(df: DataFrame, max_rows: int = LOOKUP_MAX_ROWS) -> CityOrder:
     """Summarise the city list: its size and default city come from one aggregate row."""
 
-    def summarise():
-        row = df.agg(
-            F.count(F.lit(1)).alias("n"),
-            F.min_by(F.col("city"), F.when(F.col("is_default"), F.col("pos"))).alias("default_city"),
-        ).first()
-        return int(row["n"]), row["default_city"]
-
-    n, default_city = _summary(df, "city_order", summarise)
+    row = df.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min_by(F.col("city"), F.when(F.col("is_default"), F.col("pos"))).alias("default_city"),
+    ).first()
+    n, default_city = int(row["n"]), row["default_city"]
     table = df.select("pos", "city")
     if n <= max_rows:
         table = F.broadcast(table)
