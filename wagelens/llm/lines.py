@@ -103,15 +103,16 @@ class LineIndex:
         kept = written(self.references.join(doc_ids.select("doc_id").distinct(), "doc_id", "left_anti").select("key", "doc_id"), "line-references")
         return self._with(kept, gone)
 
-    def deduplicate(self, documents: DataFrame) -> DataFrame:
+    def deduplicate(self, documents: DataFrame, lines: DataFrame | None = None) -> DataFrame:
         """``documents`` with each shared line left only in the smallest doc_id that holds it.
 
         Adds ``n_lines``, the lines before, and ``n_dropped``. A null or empty text is one
         empty line. Rows without doc_id keep all their lines. Rows that repeat a doc_id
         count as one document, and lines repeated inside the document that keeps them
-        stay. Other columns pass through.
+        stay. Other columns pass through. ``lines`` may give the documents' references
+        where they are known, which saves cutting the texts once more.
         """
-        lines = written(references(documents), "document-lines")
+        lines = written(references(documents), "document-lines") if lines is None else lines
         salts = max(1, -(-lines.count() // GROUP_ROWS))
         salted = lines.select("*", _shard("key"), F.pmod(F.xxhash64("doc_id"), F.lit(salts)).alias("salt"))
         copies = self.filters.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))).alias("salt"))
@@ -132,9 +133,10 @@ def document_lines(spark, folder: str) -> DataFrame:
     """Line deduplication over all documents of a data folder, with a check sum of what is left of each."""
     documents = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     index = LineIndex.empty(spark).add(documents)
-    return index.deduplicate(documents).select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+    return index.deduplicate(documents, index.references).select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
 
 
 def without_repeated_lines(documents: DataFrame) -> DataFrame:
     """``documents`` with each line of some length left in one document only. All rows stay."""
-    return LineIndex.empty(documents.sparkSession).add(documents).deduplicate(documents).select(*documents.columns)
+    index = LineIndex.empty(documents.sparkSession).add(documents)
+    return index.deduplicate(documents, index.references).select(*documents.columns)
