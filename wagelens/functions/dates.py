@@ -20,8 +20,3 @@ def month_label(d: Column) -> Column:
 def quarter_label(d: Column) -> Column:
     """``2024Q4``."""
     return F.when(d.isNotNull(), F.concat(F.year(d).cast("string"), F.lit("Q"), F.quarter(d).cast("string")))
-
-
-def period_label(d: Column, grain: Column) -> Column:
-    """Quarter label for grain ``Q``; the month label for any other grain."""
-    return F.when(grain == "Q", quarter_label(d)).otherwise(month_label(d))

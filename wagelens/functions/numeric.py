@@ -40,6 +40,15 @@ def rounded_mean(total: Column, count: Column, places: int = 2) -> Column:
     return F.when(count > 0, scaled)
 
 
+def mean_of(total: Column, count: Column) -> Column:
+    """``total / count`` from an exact decimal sum, as a double.
+
+    The division is in decimal too, so equal means are equal doubles whatever sums
+    and counts they come from, and ties in a ranking stay ties.
+    """
+    return F.try_divide(total.cast("decimal(24,6)"), count.cast("decimal(13,0)")).cast("double")
+
+
 def round_double(c: Column | str, places: int = 2) -> Column:
     """Round a double half away from zero in decimal, returning a double."""
     return F.round(_col(c).cast("decimal(38,12)"), places).cast("double")

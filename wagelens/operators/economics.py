@@ -128,6 +128,27 @@ def _ranked(mart: DataFrame, ascending: bool, k: int) -> DataFrame:
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), *cols)
 
 
+def salary_band_by_experience(clean: DataFrame) -> DataFrame:
+    """Exact salary quartiles per experience level and city; a missing level is a group of its own.
+
+    Tasks merge counts per distinct salary, so a large city costs no more than the
+    salaries that occur in it.
+    """
+    bands = clean.groupBy("experience_level", "city").agg(
+        F.count(F.lit(1)).alias("postings"), F.percentile("salary_lpa", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q")
+    )
+    names = ("q1_lpa", "median_lpa", "q3_lpa")
+    return bands.select("experience_level", "city", "postings", *(F.col("q")[i].alias(name) for i, name in enumerate(names)))
+
+
+SALARY_BAND_BY_EXPERIENCE_SQL = f"""
+WITH {CLEAN_CTE}
+SELECT experience_level, city, count(*) AS postings, quantile_cont(salary_lpa, 0.25) AS q1_lpa,
+       quantile_cont(salary_lpa, 0.5) AS median_lpa, quantile_cont(salary_lpa, 0.75) AS q3_lpa
+FROM clean GROUP BY experience_level, city
+"""
+
+
 def hidden_gems(mart: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` mart rows with the highest disposable income (nulls last)."""
     return _ranked(mart, ascending=False, k=k)

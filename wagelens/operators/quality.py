@@ -12,14 +12,15 @@ from ..schemas import POSTING_COLUMNS
 def duplicate_job_ids(postings: DataFrame) -> DataFrame:
     """Job ids held by more than one raw row: occurrences, distinct versions, arrival span.
 
-    Rows are first counted per distinct version (all columns; null equals null and
-    NaN equals NaN in Spark grouping), with a map-side partial aggregate, so even
-    a job id holding a large share of all rows shuffles one row per version.
+    A row's version is a hash of all its columns and of which of them are null, so
+    only the id, the hash and the arrival time are shuffled. Versions are counted
+    before they leave a task: a job id holding a large share of all rows sends one
+    row per version.
     """
+    version = F.xxhash64(*POSTING_COLUMNS, *(F.col(c).isNull() for c in POSTING_COLUMNS))
     versions = (
-        postings.select(*POSTING_COLUMNS)
-        .where(F.col("job_id").isNotNull())
-        .groupBy(*POSTING_COLUMNS)
+        postings.where(F.col("job_id").isNotNull())
+        .groupBy("job_id", "ingested_at", version.alias("version"))
         .agg(F.count(F.lit(1)).alias("n"))
     )
     per_job = versions.groupBy("job_id").agg(
@@ -63,15 +64,6 @@ def latest_versions(rows: DataFrame) -> DataFrame:
     return kept.dropDuplicates(POSTING_COLUMNS)
 
 
-def merge_postings(current: DataFrame, arriving: DataFrame) -> DataFrame:
-    """Merge a batch of arrivals into the current table (an upsert keyed by job id).
-
-    The result does not depend on how arrivals are cut into batches: a row that
-    arrives later than a newer version of its job never replaces it.
-    """
-    return latest_versions(current.select(*POSTING_COLUMNS).unionByName(arriving.select(*POSTING_COLUMNS)))
-
-
 LATEST_VERSIONS_SQL = """
 SELECT DISTINCT p.* FROM postings p
 WHERE p.job_id IS NULL

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.numeric import exact_mean, rounded_mean
+from ..functions.numeric import exact_mean, mean_of, rounded_mean
 from ..functions.text import strip_ws
 from .requests import join_requests, request_keys, rolled_partials
 from .staging import CLEAN_CTE, SKILL_FACTS_SQL, clean_postings, weighted_skill_facts
@@ -56,10 +56,10 @@ def top_skills(pay: DataFrame, k: int = 5) -> DataFrame:
 def skill_stats(postings: DataFrame, facet_requests: DataFrame) -> DataFrame:
     """Per facet request and skill: mentions and the unrounded mean salary."""
     fine = weighted_skill_facts(postings, keys=FACET_COLS)
-    partials = rolled_partials(fine, FACET_COLS, ["skill"], ["mentions", "salary_sum"])
+    partials = rolled_partials(fine, FACET_COLS, ["skill"], ["mentions", "salary_dsum"])
     joined = join_requests(request_keys(facet_requests, FACETS), partials, FACET_COLS)
     return joined.groupBy("request_id", "skill").agg(
-        F.sum("mentions").alias("mentions"), (F.sum("salary_sum") / F.sum("mentions")).alias("avg_salary_lpa")
+        F.sum("mentions").alias("mentions"), mean_of(F.sum("salary_dsum"), F.sum("mentions")).alias("avg_salary_lpa")
     )
 
 
@@ -126,7 +126,7 @@ def role_skill_stats(postings: DataFrame) -> DataFrame:
         divisor.cast("long").alias("postings"),
         F.col("mentions").cast("long").alias("mentions"),
         (F.col("mentions") / divisor * 100.0).alias("frequency_pct"),
-        (F.col("salary_sum") / F.col("mentions")).alias("avg_salary_lpa"),
+        mean_of(F.col("salary_dsum"), F.col("mentions")).alias("avg_salary_lpa"),
     )
 
 
@@ -166,7 +166,7 @@ def skill_premium_over_average(postings: DataFrame) -> DataFrame:
     """Per skill: how far the mean salary of its mentions sits from the overall mean, in percent."""
     overall = clean_postings(postings).agg(exact_mean("salary_lpa")).first()[0]
     per_skill = weighted_skill_facts(postings, keys=[])
-    avg = F.col("salary_sum") / F.col("mentions")
+    avg = mean_of(F.col("salary_dsum"), F.col("mentions"))
     return per_skill.select(
         "skill",
         F.col("mentions").cast("long").alias("mentions"),
@@ -175,6 +175,32 @@ def skill_premium_over_average(postings: DataFrame) -> DataFrame:
     )
 
 
+def skill_gap_by_city(postings: DataFrame) -> DataFrame:
+    """Per role and city where it is hired: core skills of the role that are rare in that city.
+
+    A skill is rare when its mentions per hundred postings of the city, whatever their
+    role, are less than half of its frequency in the role. Both are compared as whole
+    numbers. A skill never mentioned in the city counts as rare with frequency 0.
+    """
+    counts = clean_postings(postings).groupBy("job_title", "city").agg(F.count(F.lit(1)).alias("n"))
+    per_role = counts.groupBy("job_title").agg(F.sum("n").alias("role_postings"))
+    per_city = counts.groupBy("city").agg(F.sum("n").alias("city_postings"))
+    in_city = weighted_skill_facts(postings, keys=["city"]).select("city", "skill", F.col("mentions").alias("city_mentions"))
+    core = core_skills(role_skill_stats(postings)).join(per_role, "job_title")
+    here = (
+        counts.select("job_title", "city").join(core, "job_title").join(per_city, "city")
+        .join(in_city, ["city", "skill"], "left")
+        .withColumn("city_mentions", F.coalesce("city_mentions", F.lit(0)).cast("long"))
+    )
+    whole = lambda name: F.col(name).cast("decimal(18,0)")
+    rare = whole("city_mentions") * whole("role_postings") * 2 < whole("mentions") * whole("city_postings")
+    city_pct = F.col("city_mentions") / F.col("city_postings") * 100.0
+    return here.where(rare).select(
+        "job_title", "city", "skill", "frequency_pct", "city_mentions",
+        city_pct.alias("city_frequency_pct"), (F.col("frequency_pct") - city_pct).alias("gap_pct"),
+    )
+
+
 # --- oracles (DuckDB) ---------------------------------------------------------
 
 _FACTS_CTE = f"facts AS ({SKILL_FACTS_SQL})"
@@ -282,3 +308,17 @@ SELECT skill, count(*) AS mentions, avg(salary_lpa) AS avg_salary_lpa,
        AS premium_pct
 FROM facts GROUP BY skill
 """
+
+SKILL_GAP_BY_CITY_SQL = f"""
+WITH core AS ({CORE_SKILLS_SQL}), {_FACTS_CTE}, {CLEAN_CTE},
+role AS (SELECT job_title, count(*) AS n FROM clean GROUP BY job_title),
+town AS (SELECT city, count(*) AS n FROM clean GROUP BY city),
+m AS (SELECT city, skill, count(*) AS n FROM facts GROUP BY city, skill),
+pairs AS (SELECT DISTINCT job_title, city FROM clean WHERE job_title IS NOT NULL)
+SELECT p.job_title, p.city, c.skill, c.frequency_pct, coalesce(m.n, 0) AS city_mentions,
+       coalesce(m.n, 0) * 100.0 / town.n AS city_frequency_pct,
+       c.frequency_pct - coalesce(m.n, 0) * 100.0 / town.n AS gap_pct
+FROM pairs p JOIN core c USING (job_title) JOIN role USING (job_title) JOIN town ON town.city = p.city
+LEFT JOIN m ON m.city = p.city AND m.skill = c.skill
+WHERE 2 * coalesce(m.n, 0) * role.n < c.mentions * town.n
+"""

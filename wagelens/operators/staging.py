@@ -102,8 +102,8 @@ def weighted_skill_facts(postings: DataFrame, keys: list[str] | None = None) ->
     """Skill facts pre-aggregated per job id before the join.
 
     Rows: ``skill`` plus the clean-row attributes in ``keys``, with ``mentions``
-    (the number of skill-fact rows they stand for), ``salary_sum`` (double) and
-    ``salary_dsum`` (exact decimal). Both sides are aggregated per job id before
+    (the number of skill-fact rows they stand for) and ``salary_dsum``, their exact
+    salary sum. Both sides are aggregated per job id before
     the join, so a job id repeated many times costs one row per distinct skill and
     attribute combination instead of a product of rows.
     """
@@ -117,14 +117,12 @@ def weighted_skill_facts(postings: DataFrame, keys: list[str] | None = None) ->
         .groupBy("job_id", *keys)
         .agg(
             F.count(F.lit(1)).alias("c"),
-            F.sum("salary_lpa").alias("s"),
             F.sum(F.col("salary_lpa").cast(SUM_DECIMAL)).alias("ds"),
         )
     )
     joined = mentions.join(clean, "job_id")
     return joined.groupBy("skill", *keys).agg(
         F.sum(F.col("m") * F.col("c")).alias("mentions"),
-        F.sum(F.col("m") * F.col("s")).alias("salary_sum"),
         F.sum(F.col("ds") * F.col("m")).cast(SUM_DECIMAL).alias("salary_dsum"),
     )
 

@@ -90,16 +90,17 @@ def shapley_importance(spark: SparkSession, folder: str) -> DataFrame:
 def run_city_archetype_job(spark: SparkSession, folder: str, output: str) -> dict[str, DataFrame]:
     """Cluster the mart, store the cluster table and the explanation under ``output``.
 
-    Returns the reports: hidden gems, value traps, top skills, the stored cluster
-    table and the stored Shapley importance.
+    Returns what it stored: the mart, hidden gems, value traps, top skills, the
+    cluster table and Shapley importance.
     """
-    mart = _mart(spark, folder)
     i = Inputs(spark, folder)
-    reports = {
+    mart = replace_table(economics.city_mart(i.postings, i.lookups.city_costs), f"{output}/city_mart")
+    found = {
         "hidden_gems": economics.hidden_gems(mart),
         "value_traps": economics.value_traps(mart),
         "top_skills": skills.top_skills(skills.skill_pay(i.postings)),
     }
+    reports = {"city_mart": mart} | {name: replace_table(df, f"{output}/{name}") for name, df in found.items()}
     clustered = replace_table(clustering.cluster_cities(mart), f"{output}/city_clusters")
     model = explain.fit_surrogate(clustered)
     model.write().overwrite().save(f"{output}/cluster_surrogate")

@@ -17,7 +17,7 @@ from ..operators import economics, heavy_hitters, staging
 from ..schemas import TABLES
 from ..session import fresh_location
 from ..sources.ingest import ingest_postings, table_profile
-from ..sources.tables import table_path
+from ..sources.tables import nan_to_null, table_path
 from ..sources.warehouse import read_if_present, replace_table
 from .inputs import Inputs
 from .upsert import run_upsert_job
@@ -26,9 +26,13 @@ INPUT_TABLES = list(TABLES)
 
 
 def ingested_postings(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Load the postings feed of ``folder`` into a raw postings table and return it."""
+    """Load the postings feed of ``folder`` into a raw postings table and return it.
+
+    The table's row and column counts are stored beside it, under its name and ``-counts``.
+    """
     target = target or f"{fresh_location(spark, 'raw_postings')}/postings"
-    table, _ = ingest_postings(spark, table_path(folder, "postings"), target)
+    table, counts = ingest_postings(spark, table_path(folder, "postings"), target)
+    replace_table(spark.createDataFrame([(counts["rows"], counts["columns"])], "row_count long, column_count int"), f"{target}-counts")
     return table
 
 
@@ -39,12 +43,13 @@ def input_table_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_validation_job(spark: SparkSession, folder: str, output: str) -> tuple[DataFrame, DataFrame]:
     """Split raw postings: rejected rows with reasons to ``output/quarantine``, clean rows
-    to ``output/clean_postings``. Returns (clean, quarantined) as written."""
-    clean, rejected = staging.split_valid(Inputs(spark, folder).raw_postings)
-    return (
-        replace_table(clean, f"{output}/clean_postings"),
-        replace_table(rejected, f"{output}/quarantine"),
-    )
+    to ``output/clean_postings``, and from those the mart to ``output/city_mart``.
+    Returns (clean, quarantined) as written."""
+    i = Inputs(spark, folder)
+    clean, rejected = staging.split_valid(i.raw_postings)
+    clean = replace_table(clean, f"{output}/clean_postings")
+    replace_table(economics.city_mart(clean.withColumn("company_rating", nan_to_null("company_rating")), i.lookups.city_costs), f"{output}/city_mart")
+    return clean, replace_table(rejected, f"{output}/quarantine")
 
 
 def city_mart_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,8 +64,14 @@ def quarantine_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_mart_job(spark: SparkSession, folder: str, output: str) -> DataFrame:
-    """Rebuild the city economics mart at ``output/city_mart`` (replaced whole)."""
+    """Rebuild the city economics mart at ``output/city_mart`` (replaced whole).
+
+    The staging tables stay open to SQL in this session, as the views
+    ``clean_postings`` and ``skill_mentions``.
+    """
     i = Inputs(spark, folder)
+    i.clean.createOrReplaceTempView("clean_postings")
+    staging.explode_skills(i.postings).createOrReplaceTempView("skill_mentions")
     return replace_table(economics.city_mart(i.postings, i.lookups.city_costs), f"{output}/city_mart")
 
 

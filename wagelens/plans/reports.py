@@ -221,3 +221,13 @@ def current_postings(spark: SparkSession, folder: str) -> DataFrame:
 def arrival_delays(spark: SparkSession, folder: str) -> DataFrame:
     """Per posting month, how many rows arrived a month or more after their posting date."""
     return quality.arrival_delays(Inputs(spark, folder).raw_postings)
+
+
+def salary_band_by_experience(spark: SparkSession, folder: str) -> DataFrame:
+    """Salary quartiles per experience level and city."""
+    return economics.salary_band_by_experience(Inputs(spark, folder).clean)
+
+
+def skill_gap_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    """Core skills of a role that few postings of a city ask for."""
+    return skills.skill_gap_by_city(Inputs(spark, folder).postings)

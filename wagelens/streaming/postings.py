@@ -45,13 +45,6 @@ def _run(stream: DataFrame, checkpoint: str, on_batch, mode: str = "complete") -
     return query
 
 
-def _overwrite(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
-
-    return write
-
-
 def stream_city_mart(spark: SparkSession, landing: str, city_costs: DataFrame, checkpoint: str, output: str,
                      files_per_batch: int = 1) -> DataFrame:
     """Keep the city mart current from arriving postings; returns the mart at ``output``.
@@ -113,7 +106,7 @@ def stream_skill_demand(spark: SparkSession, landing: str, checkpoint: str, outp
 
 
 def stream_upsert_postings(spark: SparkSession, landing: str, checkpoint: str, output: str,
-                           files_per_batch: int = 1, compact_every: int = 8) -> DataFrame:
+                           files_per_batch: int = 1, compact_every: int = 1) -> DataFrame:
     """Merge each micro-batch of arrivals into the current-postings table by job id.
 
     Micro-batch ``n`` is recorded as batch ``n + 1`` of the table; a micro-batch
