@@ -119,6 +119,7 @@ class LineIndex:
         maybe = salted.groupBy("shard", "salt").cogroup(copies.groupBy("shard", "salt")).applyInArrow(_test_keys, "key long, doc_id long")
         maybe = written(maybe, "shared-lines")
         keepers = self.references.join(maybe.select("key").distinct(), "key", "left_semi").groupBy("key").agg(F.min("doc_id").alias("keeper"))
+        keepers = written(keepers, "line-keepers")  # joined as a table, so that Spark can split a line that very many documents hold
         dropped = maybe.join(keepers, "key").where("keeper < doc_id").groupBy("doc_id").agg(F.collect_set("key").alias("_dropped"))
 
         stays = lambda line: ~F.coalesce(F.array_contains("_dropped", _key(line)), F.lit(False))
