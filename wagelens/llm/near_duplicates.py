@@ -262,13 +262,13 @@ def near_duplicate_groups(documents: DataFrame, threshold: float = 0.8) -> DataF
     )
     groups = connected_components(compared).toDF("set_key", "linked")
 
-    keyed = prints.drop("bands").join(groups, "set_key", "left").withColumn("linked", F.coalesce("linked", "set_key"))
-    lowest = (
-        classes.select("set_key", "doc_id").join(groups, "set_key", "left")
-        .groupBy(F.coalesce("linked", "set_key").alias("linked")).agg(F.min("doc_id").alias("lowest"))
-    )
+    # Tables are written between the joins, so that Spark can split a group with very many members.
+    first = classes.select("set_key", "doc_id")
+    lowest = written(groups.join(first, "set_key").groupBy("linked").agg(F.min("doc_id").alias("lowest")), "lowest")
+    in_groups = groups.join(lowest, "linked").select("set_key", "lowest")
+    components = first.join(in_groups, "set_key", "left").select("set_key", F.coalesce("lowest", "doc_id").alias("lowest"))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("lowest", "doc_id"))
-    return keyed.join(lowest, "linked", "left").select(
+    return prints.drop("bands").join(written(components, "components"), "set_key", "left").select(
         "doc_id",
         "n_shingles",
         component.alias("component_id"),
