@@ -174,6 +174,23 @@ def market_kpis(resolved_clean: DataFrame, facet_requests: DataFrame, profile: D
     )
 
 
+def _amount(name: str) -> F.Column:
+    """``19.80 LPA``. Rounding to nine places first takes out the noise of floating-point sums."""
+    rounded = F.round(F.col(name).cast("decimal(38,9)"), 2).cast("decimal(31,2)")
+    return F.concat(rounded.cast("string"), F.lit(" LPA"))
+
+
+def kpi_labels(kpis: DataFrame) -> DataFrame:
+    """The headline figures of ``market_kpis`` as the texts that the dashboard shows."""
+    return kpis.select(
+        "request_id",
+        F.format_number("job_count", 0).alias("jobs_label"),
+        _amount("avg_salary_lpa").alias("salary_label"),
+        F.col("top_city").alias("city_label"),
+        F.concat(F.lit("Disposable Income: "), _amount("top_disposable_lpa")).alias("savings_label"),
+    )
+
+
 def benchmark_salary(clean: DataFrame, facet_requests: DataFrame) -> DataFrame:
     """Per request: matched postings and their mean salary, else the overall mean."""
     fine = clean.groupBy(*FACET_COLS).agg(
@@ -393,3 +410,12 @@ v AS (SELECT DISTINCT 'job_title' AS facet, job_title AS value FROM clean
 SELECT facet, value, CAST(row_number() OVER (PARTITION BY facet ORDER BY value) AS INTEGER) AS position
 FROM v WHERE value IS NOT NULL
 """
+
+KPI_LABELS_SQL = f"""
+WITH k AS ({MARKET_KPIS_SQL})
+SELECT request_id, format('{{:,}}', CAST(job_count AS BIGINT)) AS jobs_label,
+       CAST(CAST(CAST(avg_salary_lpa AS DECIMAL(38,9)) AS DECIMAL(31,2)) AS VARCHAR) || ' LPA' AS salary_label,
+       top_city AS city_label,
+       'Disposable Income: ' || CAST(CAST(CAST(top_disposable_lpa AS DECIMAL(38,9)) AS DECIMAL(31,2)) AS VARCHAR) || ' LPA' AS savings_label
+FROM k
+"""

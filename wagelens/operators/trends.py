@@ -9,7 +9,7 @@ once; every request then picks its partials with one equi-join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import month_label, parse_posted_date
@@ -70,6 +70,33 @@ def hiring_trends(resolved_clean: DataFrame, trend_requests: DataFrame) -> DataF
     )
 
 
+def hiring_growth(trends: DataFrame) -> DataFrame:
+    """Each request's trend in order of time, with growth since the period just before.
+
+    Growth is null where the split value has no row in that period: an older one
+    does not stand in for it.
+    """
+    year, rest = F.substring("period", 1, 4).cast("int"), F.substring("period", 6, 2).cast("int")
+    number = F.when(F.substring("period", 5, 1) == "Q", year * 4 + rest).otherwise(year * 12 + rest)
+    line = Window.partitionBy("request_id", "split_value").orderBy("_number")
+    order = Window.partitionBy("request_id").orderBy("period", "split_value")
+
+    def growth(name: str) -> F.Column:
+        before = F.when(F.lag("_number").over(line) == F.col("_number") - 1, F.lag(name).over(line))
+        return F.try_divide((F.col(name) - before) * 100.0, before)
+
+    return trends.withColumn("_number", number).select(
+        "request_id",
+        F.row_number().over(order).cast("int").alias("position"),
+        "period",
+        "split_value",
+        "job_count",
+        "avg_salary_lpa",
+        growth("job_count").alias("job_growth_pct"),
+        growth("avg_salary_lpa").alias("salary_growth_pct"),
+    )
+
+
 # Oracle (DuckDB): every trend request joined to every posting it keeps.
 HIRING_TRENDS_SQL = f"""
 WITH {CLEAN_CTE}, {RESOLVED_CTE},
@@ -88,3 +115,14 @@ FROM trend_requests r JOIN d p
 WHERE p.posted IS NOT NULL
 GROUP BY ALL
 """
+
+HIRING_GROWTH_SQL = f"""
+WITH t AS ({HIRING_TRENDS_SQL}),
+n AS (SELECT *, CASE WHEN period LIKE '%Q%' THEN period[:4]::INT * 4 + period[6:]::INT
+                     ELSE period[:4]::INT * 12 + period[6:]::INT END AS number FROM t)
+SELECT a.request_id, CAST(row_number() OVER (PARTITION BY a.request_id ORDER BY a.period, a.split_value) AS INTEGER) AS position,
+       a.period, a.split_value, a.job_count, a.avg_salary_lpa,
+       (a.job_count - b.job_count) * 100.0 / nullif(b.job_count, 0) AS job_growth_pct,
+       (a.avg_salary_lpa - b.avg_salary_lpa) * 100.0 / nullif(b.avg_salary_lpa, 0) AS salary_growth_pct
+FROM n a LEFT JOIN n b ON a.request_id = b.request_id AND a.split_value = b.split_value AND b.number = a.number - 1
+"""

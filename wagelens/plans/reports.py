@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import dashboard, economics, quality, resolve, skills, staging, trends
+from ..operators import dashboard, economics, pay, quality, resolve, skill_demand, skills, staging, trends
 from .inputs import Inputs
 
 
@@ -231,3 +231,35 @@ def salary_band_by_experience(spark: SparkSession, folder: str) -> DataFrame:
 def skill_gap_by_city(spark: SparkSession, folder: str) -> DataFrame:
     """Core skills of a role that few postings of a city ask for."""
     return skills.skill_gap_by_city(Inputs(spark, folder).postings)
+
+
+# --- pay and demand ------------------------------------------------------------
+
+def salary_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean postings with an implausible salary for their role and experience level."""
+    return pay.salary_outliers(Inputs(spark, folder).clean)
+
+
+def employer_pay_premium(spark: SparkSession, folder: str) -> DataFrame:
+    """Per employer, its pay against the market for the same roles and levels."""
+    return pay.employer_pay_premium(Inputs(spark, folder).clean)
+
+
+def skill_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Skills that postings ask for together, and how much more often than chance."""
+    return skill_demand.skill_pairs(Inputs(spark, folder).postings)
+
+
+def skill_demand_shift(spark: SparkSession, folder: str) -> DataFrame:
+    """Per quarter and skill, the share of postings and its change since the quarter before."""
+    return skill_demand.skill_demand_shift(Inputs(spark, folder).postings)
+
+
+def hiring_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Hiring trends in order of time, with growth since the period before."""
+    return trends.hiring_growth(hiring_trends(spark, folder))
+
+
+def kpi_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The headline figures per facet request as display texts."""
+    return dashboard.kpi_labels(market_kpis(spark, folder))
