@@ -146,24 +146,20 @@ def archetype_city_stats(resolved_clean: DataFrame, facet_requests: DataFrame, p
 
 def market_kpis(resolved_clean: DataFrame, facet_requests: DataFrame, profile: DataFrame) -> DataFrame:
     """Per request: matching postings, their mean salary and the top disposable-income city."""
-    summed = _per_request_city(resolved_clean, facet_requests)
-    totals = summed.groupBy("request_id").agg(
-        F.sum("rows").alias("job_count"), F.sum("sal_sum").alias("_s"), F.sum("sal_n").alias("_n")
+    cities = _with_costs(_per_request_city(resolved_clean, facet_requests), profile).withColumn(
+        "_left", F.try_divide("sal_sum", F.when(F.col("sal_n") > 0, F.col("sal_n"))) - F.col("estimated_expenses_lpa")
     )
-    live = _finish_live(summed, profile, ["request_id"])
-    top = live.groupBy("request_id").agg(
-        F.sum("total_jobs").alias("_jobs"),
-        F.min_by(
-            F.struct("city", "avg_disposable_income_lpa"),
-            F.struct(
-                F.col("avg_disposable_income_lpa").isNull().alias("n0"),
-                (-F.col("avg_disposable_income_lpa")).alias("d"),
-                F.col("city").alias("c"),
-                F.col("location_tier").alias("t"),
-            ),
-        ).alias("_top"),
+    # Cities without a tier count in the totals, but are not ranked.
+    ranked = F.col("location_tier").isNotNull()
+    place = F.struct(F.col("_left").isNull().alias("n0"), (-F.col("_left")).alias("d"), F.col("city").alias("c"), F.col("location_tier").alias("t"))
+    totals = cities.groupBy("request_id").agg(
+        F.sum("rows").alias("job_count"),
+        F.sum("sal_sum").alias("_s"),
+        F.sum("sal_n").alias("_n"),
+        F.sum(F.when(ranked, F.col("jobs"))).alias("_jobs"),
+        F.min_by(F.struct("city", F.col("_left").alias("avg_disposable_income_lpa")), F.when(ranked, place)).alias("_top"),
     )
-    out = facet_requests.select("request_id").join(totals, "request_id", "left").join(top, "request_id", "left")
+    out = facet_requests.select("request_id").join(totals, "request_id", "left")
     has_top = F.coalesce(F.col("_jobs"), F.lit(0)) > 0
     return out.select(
         "request_id",
