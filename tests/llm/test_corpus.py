@@ -99,6 +99,15 @@ def test_language_model_probabilities_and_held_out_gain(spark, documents):
     assert sum(row.score for row in held) > sum(row.base_score for row in held) + 10 * len(held)
 
 
+def test_every_repeated_word_gets_a_class_by_its_contexts(spark):
+    # Two invented languages of 2000 words each, whose words all end alike.
+    draw = random.Random(4)
+    rows = [(i, " ".join(f"{'ab'[i % 2]}{draw.randrange(2000)}xyz" for _ in range(100))) for i in range(800)]
+    held = [row for row in language_model.text_scores(spark.createDataFrame(rows, "doc_id long, text string")).collect() if row.held_out]
+    # Knowing the language of every word is worth log10(2) = 0.30 a word.
+    assert sum(row.score - row.base_score for row in held) > 0.2 * sum(row.n_tokens for row in held)
+
+
 def test_quality_on_held_out_documents(spark, documents):
     good = [(i, _prose(i, 60 + i % 90), 1) for i in range(400)]
     bad = [(1000 + i, " ".join([f"spam{i}"] * 40 + ["!!!! $$$$"] * 20), 0) for i in range(200)]

@@ -1,13 +1,14 @@
 """Scoring texts by a class-based bigram language model.
 
-Frequent words are units of their own; all other words share a unit with those of
-the same ending. Exchange clustering puts the units into classes so that the classes
-of neighbouring words tell most about each other. A word's probability is that of
-its class after the class before, times that of its unit in the class, times its own
-share of the unit. Counts cover all training documents.
-
-Frequent words' counts travel to the tasks in a table of fixed size. The rest are
-joined with the count table, where no single word can hold many rows.
+Every word that occurs a few times is a unit of its own; the others share a unit with
+those of the same ending. Exchange clustering puts the units into classes so that the
+classes of neighbouring words tell most about each other: first the most frequent words,
+one at a time, then in each sweep over the texts all others at once. A word's probability
+is that of its class after the class before, times that of its unit in the class, times
+its own share of the unit. Counts cover all training documents.
+
+The words with a unit of their own travel to the tasks, at 17 bytes each. The counts of
+the rest are joined, where no single word can hold many rows.
 """
 
 from __future__ import annotations
@@ -22,10 +23,15 @@ from pyspark.sql import functions as F
 from ..sources.warehouse import written
 from .words import mix, word_hashes, word_spans
 
-#: Words whose counts all tasks know; those of them that are units; units for endings; classes.
-KNOWN, WORD_UNITS, ENDINGS, CLASSES = 65_536, 1535, 512, 64
-UNITS = 1 + WORD_UNITS + ENDINGS  # unit 0 is the end of a text
+#: A word that occurs so often has a unit of its own.
+LEAST = 5
+#: Words placed one at a time before all others; units for endings; classes.
+FIRST_WORDS, ENDINGS, CLASSES = 1535, 512, 64
 SWEEPS = 8
+#: Sweeps over the texts end when one adds less than this to the log-likelihood of a token.
+GAIN = 0.002
+#: Units whose contexts are added up together.
+SLICE = 8192
 #: Tokens counted together before a task hands on what it has.
 CHUNK = 4_000_000
 END = int(mix(np.array([7], dtype=np.uint64)).view(np.int64)[0])
@@ -43,11 +49,6 @@ def tokens(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     return np.append(hashes, END), np.append((mix(ending) % np.uint64(ENDINGS)).astype(np.int64), 0)
 
 
-def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    found, where = np.unique(keys, return_inverse=True)
-    return found, np.bincount(where, weights=counts, minlength=len(found)).astype(np.int64)
-
-
 def _count_words(batches):
     """(word, ending, n) of the texts, summed over many texts at a time."""
     held, size = [], 0
@@ -69,32 +70,30 @@ def _count_words(batches):
 
 @dataclass
 class Units:
-    """Counts of the most frequent words, and the unit of every word."""
+    """The unit of every word: 0 for the end of a text, then one for each of ``words``, then one for each ending."""
 
     words: np.ndarray  # sorted hashes
-    counts: np.ndarray
-    units: np.ndarray  # of each of ``words``; 0 or less: by ending
 
-    def of(self, words: np.ndarray, endings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The unit of each word, and its count where tasks know it, else -1."""
-        if not len(self.words):
-            return np.where(words == END, 0, 1 + WORD_UNITS + endings), np.full(len(words), -1)
-        at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
-        known = self.words[at] == words
-        own = np.where(known, self.units[at], -1)
-        units = np.where(words == END, 0, np.where(own > 0, own, 1 + WORD_UNITS + endings))
-        return units, np.where(known, self.counts[at], -1)
+    def __len__(self) -> int:
+        return 1 + len(self.words) + ENDINGS
+
+    def of(self, words: np.ndarray, endings: np.ndarray) -> np.ndarray:
+        units = 1 + len(self.words) + endings
+        if len(self.words):
+            at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
+            units = np.where(self.words[at] == words, 1 + at, units)
+        return np.where(words == END, 0, units)
 
 
 def _count_pairs(units: Units):
     """How often each unit follows each other one, as (pair, n); a text starts after an end."""
 
     def run(batches):
-        total = np.zeros(UNITS * UNITS, dtype=np.int32)
+        total = np.zeros(len(units) ** 2, dtype=np.int32)
         for batch in batches:
             for text in batch.column("text"):
-                row = units.of(*tokens(text.as_py() or b""))[0]
-                np.add.at(total, np.append(0, row[:-1]) * UNITS + row, 1)
+                row = units.of(*tokens(text.as_py() or b""))
+                np.add.at(total, np.append(0, row[:-1]) * len(units) + row, 1)
         pairs = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(total[pairs].astype(np.int64))], ["pair", "n"])
 
@@ -146,30 +145,139 @@ def exchange_clustering(pairs: np.ndarray, classes: int = CLASSES, sweeps: int =
     return of
 
 
-def _log_parts(pairs: np.ndarray, of: np.ndarray, in_unit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """log10 of each class after each class, and of each unit in its class, less the size of the units that hold many words."""
-    member = np.eye(CLASSES)[of]
-    table = member.T @ pairs @ member
-    share = (table.sum(axis=0) + 1) / (table.sum() + CLASSES)
-    after = (table + CLASSES * share) / (table.sum(axis=1, keepdims=True) + CLASSES)
-    totals = pairs.sum(axis=0) + 0.5
-    return np.log10(after), np.log10(totals / (member.T @ totals)[of]) - np.log10(in_unit)
+def _count_contexts(units: Units, of: np.ndarray):
+    """How often each unit comes after each class and before each class, packed by slices of units."""
+    width = SLICE * 2 * CLASSES
+
+    def run(batches):
+        held, size = [], 0
+
+        def packed() -> pa.RecordBatch:
+            keys, counts = np.unique(np.concatenate([np.empty(0, np.int64), *held]), return_counts=True)
+            slices = np.unique(keys // width)
+            cuts = np.searchsorted(keys, np.append(slices, len(units)) * width)
+            parts = [slice(*cut) for cut in zip(cuts[:-1], cuts[1:])]
+            places = [(keys[part] % width).astype(np.uint32).tobytes() for part in parts]
+            numbers = [counts[part].astype(np.uint32).tobytes() for part in parts]
+            return pa.RecordBatch.from_arrays([pa.array(slices, pa.int64()), pa.array(places, pa.binary()), pa.array(numbers, pa.binary())], ["slice", "places", "counts"])
+
+        for batch in batches:
+            for text in batch.column("text"):
+                row = units.of(*tokens(text.as_py() or b""))
+                classes = of[row].astype(np.int64)
+                held += [row * (2 * CLASSES) + np.append(0, classes[:-1]), row[:-1] * (2 * CLASSES) + CLASSES + classes[1:]]
+                size += len(row)
+                if size > CHUNK:
+                    yield packed()
+                    held, size = [], 0
+        yield packed()
+
+    return run
+
+
+def _add_contexts(parts: pa.Table) -> pa.Table:
+    """All counts of one slice, added up."""
+    total = np.zeros(SLICE * 2 * CLASSES, dtype=np.int64)
+    for places, counts in zip(parts.column("places"), parts.column("counts")):
+        total[np.frombuffer(places.as_py(), dtype=np.uint32)] += np.frombuffer(counts.as_py(), dtype=np.uint32)
+    places = np.flatnonzero(total)
+    return pa.table({"slice": parts.column("slice")[:1], "places": [places.astype(np.uint32).tobytes()], "counts": [total[places].tobytes()]})
+
+
+def _slices(batches, of: np.ndarray):
+    """Each slice of a table of contexts: its number, the classes of its units, and their counts after and before each class."""
+    for batch in batches:
+        for at, places, counts in zip(*(column.to_pylist() for column in batch.columns)):
+            total = np.zeros(SLICE * 2 * CLASSES)
+            total[np.frombuffer(places, dtype=np.uint32)] = np.frombuffer(counts, dtype=np.int64)
+            own = of[at * SLICE : (at + 1) * SLICE]
+            total = total.reshape(SLICE, 2, CLASSES)[: len(own)]
+            yield at, own, total[:, 0], total[:, 1]
+
+
+def _count_classes(of: np.ndarray):
+    """How often each class follows each other one, as (pair, n)."""
+
+    def run(batches):
+        table = np.zeros((CLASSES, CLASSES))
+        for _, own, before, _ in _slices(batches, of):
+            table += before.T @ np.eye(CLASSES)[own]
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(CLASSES**2)), pa.array(table.ravel().astype(np.int64))], ["pair", "n"])
+
+    return run
+
+
+def _choose_classes(of: np.ndarray, table: np.ndarray):
+    """The class in which each unit's contexts are most likely, its own counts taken out of its present class."""
+    some = 0.1  # of each pair of classes, seen or not
+
+    def run(batches):
+        for at, own, before, after in _slices(batches, of):
+            value = np.zeros((len(own), CLASSES))
+            for counts, seen in ((before, table.T), (after, table)):
+                value += counts @ np.log((seen + some) / (seen.sum(axis=1, keepdims=True) + CLASSES * some)).T
+            stay = np.zeros(len(own))
+            for counts, seen in ((before, table.T), (after, table)):
+                rest = np.maximum(seen[own] - counts, 0) + some
+                stay += (counts * np.log(rest / rest.sum(axis=1, keepdims=True))).sum(axis=1)
+            value[np.arange(len(own)), own] = stay
+            value[:, 0] = -np.inf
+            best = value.argmax(axis=1)
+            best = np.where(value[np.arange(len(own)), best] > stay + 1e-6, best, own).astype(np.uint8)
+            yield pa.RecordBatch.from_arrays([pa.array([at], pa.int64()), pa.array([best.tobytes()], pa.binary())], ["slice", "classes"])
+
+    return run
 
 
-def _score(units: Units, of: np.ndarray, after: np.ndarray, emits: np.ndarray):
-    """Per text: what the task can add up itself, and the words whose counts it does not know."""
+def _likelihood(table: np.ndarray) -> float:
+    """What the classes of neighbouring tokens tell about each other, per token."""
+    gain = lambda x: (x * np.log(np.maximum(x, 1))).sum()
+    return (gain(table) + gain(table.sum()) - gain(table.sum(axis=0)) - gain(table.sum(axis=1))) / max(table.sum(), 1)
+
+
+def cluster_units(training: DataFrame, units: Units, of: np.ndarray, fixed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The class of each unit, and how often each class (row) comes before each other one (column) in ``training(text)``.
+
+    Starts from the classes ``of``, and moves all units but the ``fixed`` ones in each sweep.
+    """
+    best = None
+    for _ in range(SWEEPS + 1):
+        contexts = training.mapInArrow(_count_contexts(units, of), "slice long, places binary, counts binary")
+        contexts = written(contexts.groupBy("slice").applyInArrow(_add_contexts, "slice long, places binary, counts binary"), "word-contexts")
+        found = contexts.mapInArrow(_count_classes(of), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()  # CLASSES squared at most
+        table = np.zeros(CLASSES**2)
+        table[found["pair"].to_numpy()] = found["n"].to_numpy()
+        table = table.reshape(CLASSES, CLASSES)
+        gained = np.inf if best is None else _likelihood(table) - _likelihood(best[1])
+        if gained > 0:
+            best = of, table
+        if gained < GAIN:
+            break
+        of = of.copy()
+        for row in contexts.mapInArrow(_choose_classes(of, table), "slice long, classes binary").toLocalIterator():
+            part = slice(row["slice"] * SLICE, (row["slice"] + 1) * SLICE)
+            of[part] = np.where(fixed[part], of[part], np.frombuffer(row["classes"], dtype=np.uint8))
+    return best
+
+
+def _score(units: Units, of: np.ndarray, counts: np.ndarray, after: np.ndarray, sizes: np.ndarray, shared: np.ndarray):
+    """Per text: what the task can add up itself, and the words whose counts it does not know.
+
+    ``after`` has the log10 of each class after each class, ``sizes`` that of the tokens in
+    each class, and ``shared`` that of each ending's tokens less its size as a unit.
+    """
 
     def run(batches):
         for batch in batches:
             rows = []
             for text in batch.column("text"):
                 words, endings = tokens(text.as_py() or b"")
-                unit, counts = units.of(words, endings)
+                unit = units.of(words, endings)
                 classes = of[unit]
-                known = counts >= 0
-                logs = np.log10(counts[known] + 1.0)
-                model = after[np.append(0, classes[:-1]), classes].sum() + emits[unit].sum() + logs[unit[known] > WORD_UNITS].sum()
-                rows.append((len(words), int(known.sum()), logs.sum(), model, words[~known]))
+                known = unit <= len(units.words)
+                seen = counts[unit[known]]
+                model = after[np.append(0, classes[:-1]), classes].sum() - sizes[classes].sum() + np.log10(seen + 0.5).sum() + shared[endings[~known]].sum()
+                rows.append((len(words), int((seen > 0).sum()), np.log10(seen + 1.0).sum(), model, words[~known]))
             kinds = pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.int64())
             columns = [pa.array([row[i] for row in rows], kind) for i, kind in enumerate(kinds)]
             yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("doc_id"), *columns], ["row", "doc_id", "n_tokens", "n_known", "logs", "model", "rare"])
@@ -195,26 +303,41 @@ def text_scores(documents: DataFrame) -> DataFrame:
         "word-counts",
     )
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("types")).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(KNOWN).toPandas()  # KNOWN rows at most
-    top["unit"] = np.where(top["word"] == END, 0, (top["word"] != END).cumsum())
-    top.loc[top["unit"] > WORD_UNITS, "unit"] = -1
-    own = top.loc[top["unit"] >= 0, "word"].tolist()
-    top = top.sort_values("word")
-    units = Units(top["word"].to_numpy(), top["n"].to_numpy(), top["unit"].to_numpy())
-
-    pairs = np.zeros(UNITS * UNITS)
-    found = training.mapInArrow(_count_pairs(units), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()  # UNITS squared at most
+    often = (F.col("n") >= LEAST) | (F.col("word") == END)
+    top = counts.where(often).select("word", "n").toArrow()
+    words, numbers = top["word"].to_numpy(), top["n"].to_numpy()
+    ends = numbers[words == END].sum()
+    order = np.argsort(words)
+    order = order[words[order] != END]
+    units, numbers = Units(words[order]), np.append(ends, numbers[order])
+
+    first = 1 + np.sort(np.lexsort((units.words, -numbers[1:]))[:FIRST_WORDS])
+    few = Units(units.words[first - 1])
+    pairs = np.zeros(len(few) ** 2)
+    found = training.mapInArrow(_count_pairs(few), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()  # as many rows at most
     pairs[found["pair"].to_numpy()] = found["n"].to_numpy()
-    pairs = pairs.reshape(UNITS, UNITS)
-    in_unit = np.ones(UNITS)
-    in_unit[1 + WORD_UNITS :] = 1
-    for row in counts.where(~F.col("word").isin(own)).groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("types")).collect():
-        in_unit[1 + WORD_UNITS + row["ending"]] = row["n"] + row["types"] + 1  # ENDINGS rows at most
-    of = exchange_clustering(pairs)
+    placed = exchange_clustering(pairs.reshape(len(few), len(few))).astype(np.uint8)
+
+    # Every other word starts in the class of its ending.
+    of, fixed = np.zeros(len(units), dtype=np.uint8), np.zeros(len(units), dtype=bool)
+    of[-ENDINGS:] = placed[-ENDINGS:]
+    endings = counts.where(often).select("word", "ending").toArrow()
+    of[units.of(endings["word"].to_numpy(), endings["ending"].to_numpy())] = placed[-ENDINGS:][endings["ending"].to_numpy()]
+    of[first], of[0] = placed[1:-ENDINGS], 0
+    fixed[first] = fixed[0] = True
+    of, table = cluster_units(training, units, of, fixed)
+
+    n, types = np.zeros(ENDINGS), np.zeros(ENDINGS)
+    for row in counts.where(~often).groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("types")).collect():
+        n[row["ending"]], types[row["ending"]] = row["n"], row["types"]  # ENDINGS rows at most
+    sizes = np.bincount(of, weights=np.append(numbers, n) + 0.5, minlength=CLASSES)
+    share = (table.sum(axis=0) + 1) / (table.sum() + CLASSES)
+    after = np.log10((table + CLASSES * share) / (table.sum(axis=1, keepdims=True) + CLASSES))
+    parts = after, np.log10(np.maximum(sizes, 0.5)), np.log10(n + 0.5) - np.log10(n + types + 1)
 
     partial = written(
         texts.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInArrow(
-            _score(units, of, *_log_parts(pairs, of, in_unit)),
+            _score(units, of, numbers, *parts),
             "row long, doc_id long, n_tokens long, n_known long, logs double, model double, rare array<long>",
         ),
         "partial-scores",
