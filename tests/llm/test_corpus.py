@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import random
 
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.errors import PythonException
 
 from wagelens.llm import bpe, chat, language_model, near_duplicates, neighbours, quality, sharding, warc
 from wagelens.llm.contamination import contaminated_words
@@ -181,6 +183,17 @@ def test_archives_read_back(spark):
         warc.parse(b"WARC/1.1\r\nContent-Length: 5\r\n\r\nabc\r\n\r\n")
 
 
+def test_a_payload_without_its_digest_is_an_error(spark, folder, tmp_path, monkeypatch):
+    # A record damaged for this test: its payload is changed after the digest was taken.
+    sound = gzip.decompress(warc.record(1, "http://a.example/", b"made-up page", None))
+    (tmp_path / "damaged.warc.gz").write_bytes(gzip.compress(sound.replace(b"made-up page", b"made-up cage")))
+    files = spark.createDataFrame([(f"file://{tmp_path}/damaged.warc.gz", 1)], "path string, records long")
+    assert [row.verified for row in warc.read_archives(files).collect()] == [False]
+    monkeypatch.setattr(warc, "write_archives", lambda pages, to: files)
+    with pytest.raises(PythonException, match="does not have the digest"):
+        warc.archived_pages(spark, folder).collect()
+
+
 def test_line_index_is_reversible(spark, documents):
     first = spark.createDataFrame([(1, "a shared long line\nown line number one"), (2, "A shared long line \nshort\nshort")], "doc_id long, text string")
     second = spark.createDataFrame([(0, "a shared long line"), (3, "own line number one"), (None, "a shared long line")], "doc_id long, text string")

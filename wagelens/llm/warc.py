@@ -143,11 +143,12 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     return written(rows.mapInArrow(run, "path string, records long"), "archive-files")
 
 
-def read_archives(files: DataFrame, payloads: bool = True) -> DataFrame:
+def read_archives(files: DataFrame, payloads: bool = True, strict: bool = False) -> DataFrame:
     """Read all records of the WARC files in ``files(path)``, each file from start to end in one task.
 
     ``verified`` tells whether a stored payload has the digest that its record names;
-    it is null for revisits. ``payloads`` false leaves the payload column null.
+    it is null for revisits. ``payloads`` false leaves the payload column null. With
+    ``strict``, a payload without that digest is an ArchiveError.
     """
 
     def run(batches):
@@ -164,6 +165,8 @@ def read_archives(files: DataFrame, payloads: bool = True) -> DataFrame:
                 with store.open_input_stream(at, compression=None) as stream:
                     for content in members(stream):
                         row = parse(content) | {"path": path}
+                        if strict and row["verified"] is False:
+                            raise ArchiveError(f"the payload of page {row['page_id']} in {path} does not have the digest that its record names")
                         if not payloads:
                             row["payload"] = None
                         rows.append(row)
@@ -177,6 +180,6 @@ def read_archives(files: DataFrame, payloads: bool = True) -> DataFrame:
 
 
 def archived_pages(spark, folder: str) -> DataFrame:
-    """Archive all pages of a data folder, and list what reading the archives finds."""
+    """Archive all pages of a data folder, and list what reading the archives finds. Every stored payload must have its digest."""
     files = write_archives(spark.read.parquet(f"{folder}/pages.parquet"), fresh_location(spark, "archives"))
-    return read_archives(files, payloads=False).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    return read_archives(files, payloads=False, strict=True).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
