@@ -14,6 +14,7 @@ import codecs
 import hashlib
 import os
 import re
+from bisect import bisect_left
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from itertools import chain, islice, pairwise
@@ -26,7 +27,7 @@ from pyspark.sql import DataFrame
 #: How texts are cut into pieces before merging; tokens never cross pieces.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
-#: States and words beyond about so many are forgotten, and made again when needed.
+#: Moves between states, and words, beyond about so many are forgotten, and made again when needed.
 REMEMBERED = 200_000
 LONG_TEXT = 1_000_000
 _WORD_BORDER = re.compile(r" (?=\S)")
@@ -39,14 +40,21 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 class Transducer:
-    """Encodes pieces of text by ``ranks``, with states made on first use."""
+    """Encodes pieces of text by ``ranks``, with states made on first use.
+
+    A state is a tuple of ways on: the bytes begun, the tokens held back, and the border,
+    which is what the last token before them forbids the next one. Only merges that the
+    bytes begun can still take part in count for a border, and a way that no token can
+    end is dropped, so that most texts come back to states already known.
+    """
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
-        self.beginnings = {token[:i] for token in ranks for i in range(1, len(token))}
-        self.pairs: dict[tuple, bool] = {}
+        self.in_order = sorted(ranks)
         self.edges: dict[tuple[int, int], list | None] = {}
+        self.merges: dict[bytes, list[tuple[bytes, int]]] = {}
+        self.after: dict[int, tuple] = {}
         self._start()
 
     def _start(self) -> None:
@@ -54,16 +62,23 @@ class Transducer:
         self.states: list[tuple] = []
         #: By 256 * state + byte: the next state, and the tokens put out on the way there.
         self.moves: dict[int, tuple[int, tuple]] = {}
-        self._number(None, ((b"", ()),))
+        self.borders: dict[tuple[tuple, bytes], tuple] = {}
+        self.ends: dict[tuple[tuple, bytes], bool] = {}
+        self.followers: dict[tuple[tuple, int], bool] = {}
+        self._number(((b"", (), ()),))
 
-    def _number(self, before: int | None, ways: tuple) -> int:
-        """The number of a state: the last token put out, and (bytes begun, tokens held back) for each way on."""
-        state = before, ways
+    def _number(self, state: tuple) -> int:
         number = self.numbers.setdefault(state, len(self.states))
         if number == len(self.states):
             self.states.append(state)
         return number
 
+    def _beginning_with(self, begun: bytes) -> Iterator[bytes]:
+        at = bisect_left(self.in_order, begun)
+        while at < len(self.in_order) and self.in_order[at].startswith(begun):
+            yield self.in_order[at]
+            at += 1
+
     def _halves(self, token: int) -> tuple[int, int] | None:
         """The two tokens whose merge makes ``token``, or None for a single byte."""
         parts = [self.ranks[bytes((byte,))] for byte in self.tokens[token]]
@@ -94,58 +109,86 @@ class Transducer:
             self.edges[token, side] = found
         return self.edges[token, side]
 
-    def may_follow(self, before: int | None, token: int) -> bool:
-        """Whether merging leaves these two tokens next to each other as they are.
-
-        It does not if at some time what stands at both sides of their border could
-        merge before either side merges inwards. Of equal merges the leftmost is first.
+    def _merges_of(self, left: bytes) -> list[tuple[bytes, int]]:
+        """What can merge with ``left`` before it, and the ranks of these merges."""
+        if left not in self.merges:
+            rests = ((token[len(left) :], self.ranks[token]) for token in self._beginning_with(left))
+            self.merges[left] = [(rest, rank) for rest, rank in rests if rest in self.ranks]
+        return self.merges[left]
+
+    def border(self, ends: Iterable[tuple[bytes, int]], begun: bytes = b"") -> tuple[tuple[bytes, int], ...]:
+        """Those of ``ends`` that can merge with a token beginning with ``begun``, each with the last such merge."""
+        found = []
+        for left, until in ends:
+            ranks = [rank for right, rank in self._merges_of(left) if rank <= until and (right.startswith(begun) or begun.startswith(right))]
+            if ranks:
+                found.append((left, max(ranks)))
+        return tuple(found)
+
+    def may_follow(self, border: tuple, token: int) -> bool:
+        """Whether merging leaves ``token`` as it is after this border.
+
+        It does not if at some time what stands at both sides of the border could merge
+        before either side merges inwards. Of equal merges the leftmost is first.
         """
-        pair = before, token
-        if pair not in self.pairs:
-            right = self.edge(token, 0)
-            left = [] if before is None else self.edge(before, 1)
-            self.pairs[pair] = right is not None and left is not None and not any(
-                (rank := self.ranks.get(a + b)) is not None and rank < a_until and rank <= b_until
-                for a, a_until in left
-                for b, b_until in right
-            )
-        return self.pairs[pair]
+        right = self.edge(token, 0)
+        if right is None:
+            return False
+        for a, a_until in border:
+            for b, b_until in right:
+                rank = self.ranks.get(a + b)
+                if rank is not None and rank <= a_until and rank <= b_until:
+                    return False
+        return True
+
+    def _can_end(self, border: tuple, begun: bytes) -> bool:
+        """Whether a token that goes on from ``begun`` may follow this border."""
+        way = border, begun
+        if way not in self.ends:
+            self.ends[way] = any(token != begun and self.may_follow(border, self.ranks[token]) for token in self._beginning_with(begun))
+        return self.ends[way]
 
     def _move(self, state: int, byte: int) -> tuple[int, tuple]:
         """The next state and the tokens put out on the way there."""
-        before, ways = self.states[state]
-        open_, ended = [], None
-        for begun, held in ways:
+        ways, ended = [], None
+        for begun, held, border in self.states[state]:
             begun += bytes((byte,))
+            if border:
+                narrowed = self.borders.get((border, begun))
+                if narrowed is None:
+                    narrowed = self.borders[border, begun] = self.border(border, begun)
+                border = narrowed
             token = self.ranks.get(begun)
-            if ended is None and token is not None and self.may_follow(held[-1] if held else before, token):
-                ended = (*held, token)
-            if begun in self.beginnings:
-                open_.append((begun, held))
-        open_.append((b"", ended))
-        least = min(len(held) for _, held in open_)
-        agreed = next((i for i in range(least) if len({held[i] for _, held in open_}) > 1), least)
-        if agreed:
-            before = ended[agreed - 1]
-        open_ = tuple((begun, held[agreed:]) for begun, held in open_)
-        if all(held for _, held in open_):
-            before = None
-        self.moves[state << 8 | byte] = move = self._number(before, open_), ended[:agreed]
+            if ended is None and token is not None:
+                if (border, token) not in self.followers:
+                    self.followers[border, token] = self.may_follow(border, token)
+                if self.followers[border, token]:
+                    ended = (*held, token)
+            if self._can_end(border, begun):
+                ways.append((begun, held, border))
+        last = ended[-1]
+        if last not in self.after:
+            self.after[last] = self.border([(end, until - 1) for end, until in self.edge(last, 1)])
+        ways.append((b"", ended, self.after[last]))
+        least = min(len(held) for _, held, _ in ways)
+        agreed = next((i for i in range(least) if len({held[i] for _, held, _ in ways}) > 1), least)
+        following = self._number(tuple((begun, held[agreed:], border) for begun, held, border in ways))
+        self.moves[state << 8 | byte] = move = following, ended[:agreed]
         return move
 
     def encode(self, piece: bytes) -> tuple[int, ...]:
         if piece in self.ranks:
             return (self.ranks[piece],)
-        if len(self.states) > REMEMBERED:
+        if len(self.moves) > REMEMBERED:
             self._start()
-        if len(self.pairs) > 4 * REMEMBERED:
-            self.pairs.clear()
+        if len(self.borders) > REMEMBERED // 2:
+            self.borders.clear()
         state, out, moves = 0, (), self.moves
         for byte in piece:
             state, tokens = moves.get(state << 8 | byte) or self._move(state, byte)
             if tokens:
                 out += tokens
-        return out + self.states[state][1][-1][1]
+        return out + self.states[state][-1][1]
 
 
 class Encoded(dict):
