@@ -7,8 +7,10 @@ one at a time, then in each sweep over the texts all others at once. A word's pr
 is that of its class after the class before, times that of its unit in the class, times
 its own share of the unit. Counts cover all training documents.
 
-The words with a unit of their own travel to the tasks, at 17 bytes each. The counts of
-the rest are joined, where no single word can hold many rows.
+Texts are hashed once to count words and once to number them; all later passes read
+the numbers. The words with a unit of their own travel to the numbering tasks at 8 bytes
+each, and their classes and counts to later ones at no more. The counts of the rest are
+joined, where no single word can hold many rows.
 """
 
 from __future__ import annotations
@@ -85,17 +87,40 @@ class Units:
         return np.where(words == END, 0, units)
 
 
-def _count_pairs(units: Units):
-    """How often each unit follows each other one, as (pair, n); a text starts after an end."""
+def _number_words(units: Units):
+    """The units of each text in order, as unsigned 32-bit integers, and the words that have no unit of their own."""
 
     def run(batches):
-        total = np.zeros(len(units) ** 2, dtype=np.int32)
         for batch in batches:
+            numbers, rare = [], []
             for text in batch.column("text"):
-                row = units.of(*tokens(text.as_py() or b""))
-                np.add.at(total, np.append(0, row[:-1]) * len(units) + row, 1)
+                words, endings = tokens(text.as_py() or b"")
+                unit = units.of(words, endings)
+                numbers.append(unit.astype(np.uint32).tobytes())
+                rare.append(words[unit > len(units.words)])
+            columns = [batch.column(name) for name in ("row", "doc_id", "held_out")]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(numbers, pa.binary()), pa.array(rare, pa.list_(pa.int64()))], ["row", "doc_id", "held_out", "units", "rare"])
+
+    return run
+
+
+def _unit_rows(batches):
+    """The units of each text in a table that ``_number_words`` made."""
+    for batch in batches:
+        for numbers in batch.column("units"):
+            yield np.frombuffer(numbers.as_buffer(), dtype=np.uint32).astype(np.int64)
+
+
+def _count_pairs(among: np.ndarray, size: int):
+    """How often units follow each other, as (pair, n), with ``among`` giving each its place among ``size``; a text starts after an end."""
+
+    def run(batches):
+        total = np.zeros(size**2, dtype=np.int64)
+        for row in _unit_rows(batches):
+            row = among[row].astype(np.int64)
+            np.add.at(total, np.append(0, row[:-1]) * size + row, 1)
         pairs = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(total[pairs].astype(np.int64))], ["pair", "n"])
+        yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(total[pairs])], ["pair", "n"])
 
     return run
 
@@ -145,7 +170,7 @@ def exchange_clustering(pairs: np.ndarray, classes: int = CLASSES, sweeps: int =
     return of
 
 
-def _count_contexts(units: Units, of: np.ndarray):
+def _count_contexts(of: np.ndarray):
     """How often each unit comes after each class and before each class, packed by slices of units."""
     width = SLICE * 2 * CLASSES
 
@@ -155,21 +180,19 @@ def _count_contexts(units: Units, of: np.ndarray):
         def packed() -> pa.RecordBatch:
             keys, counts = np.unique(np.concatenate([np.empty(0, np.int64), *held]), return_counts=True)
             slices = np.unique(keys // width)
-            cuts = np.searchsorted(keys, np.append(slices, len(units)) * width)
+            cuts = np.searchsorted(keys, np.append(slices, len(of)) * width)
             parts = [slice(*cut) for cut in zip(cuts[:-1], cuts[1:])]
             places = [(keys[part] % width).astype(np.uint32).tobytes() for part in parts]
             numbers = [counts[part].astype(np.uint32).tobytes() for part in parts]
             return pa.RecordBatch.from_arrays([pa.array(slices, pa.int64()), pa.array(places, pa.binary()), pa.array(numbers, pa.binary())], ["slice", "places", "counts"])
 
-        for batch in batches:
-            for text in batch.column("text"):
-                row = units.of(*tokens(text.as_py() or b""))
-                classes = of[row].astype(np.int64)
-                held += [row * (2 * CLASSES) + np.append(0, classes[:-1]), row[:-1] * (2 * CLASSES) + CLASSES + classes[1:]]
-                size += len(row)
-                if size > CHUNK:
-                    yield packed()
-                    held, size = [], 0
+        for row in _unit_rows(batches):
+            classes = of[row].astype(np.int64)
+            held += [row * (2 * CLASSES) + np.append(0, classes[:-1]), row[:-1] * (2 * CLASSES) + CLASSES + classes[1:]]
+            size += len(row)
+            if size > CHUNK:
+                yield packed()
+                held, size = [], 0
         yield packed()
 
     return run
@@ -235,14 +258,14 @@ def _likelihood(table: np.ndarray) -> float:
     return (gain(table) + gain(table.sum()) - gain(table.sum(axis=0)) - gain(table.sum(axis=1))) / max(table.sum(), 1)
 
 
-def cluster_units(training: DataFrame, units: Units, of: np.ndarray, fixed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The class of each unit, and how often each class (row) comes before each other one (column) in ``training(text)``.
+def cluster_units(training: DataFrame, of: np.ndarray, fixed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The class of each unit, and how often each class (row) comes before each other one (column) in ``training(units)``.
 
     Starts from the classes ``of``, and moves all units but the ``fixed`` ones in each sweep.
     """
     best = None
     for _ in range(SWEEPS + 1):
-        contexts = training.mapInArrow(_count_contexts(units, of), "slice long, places binary, counts binary")
+        contexts = training.mapInArrow(_count_contexts(of), "slice long, places binary, counts binary")
         contexts = written(contexts.groupBy("slice").applyInArrow(_add_contexts, "slice long, places binary, counts binary"), "word-contexts")
         found = contexts.mapInArrow(_count_classes(of), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()  # CLASSES squared at most
         table = np.zeros(CLASSES**2)
@@ -260,27 +283,27 @@ def cluster_units(training: DataFrame, units: Units, of: np.ndarray, fixed: np.n
     return best
 
 
-def _score(units: Units, of: np.ndarray, counts: np.ndarray, after: np.ndarray, sizes: np.ndarray, shared: np.ndarray):
-    """Per text: what the task can add up itself, and the words whose counts it does not know.
+def _score(words: int, of: np.ndarray, counts: np.ndarray, after: np.ndarray, sizes: np.ndarray, shared: np.ndarray):
+    """Per text: what the task can add up itself, without the words whose counts it does not know.
 
-    ``after`` has the log10 of each class after each class, ``sizes`` that of the tokens in
-    each class, and ``shared`` that of each ending's tokens less its size as a unit.
+    ``words`` is how many units are words; ``after`` has the log10 of each class after each
+    class, ``sizes`` that of the tokens in each class, and ``shared`` that of each ending's
+    tokens less its size as a unit.
     """
 
     def run(batches):
         for batch in batches:
             rows = []
-            for text in batch.column("text"):
-                words, endings = tokens(text.as_py() or b"")
-                unit = units.of(words, endings)
+            for unit in _unit_rows([batch]):
                 classes = of[unit]
-                known = unit <= len(units.words)
+                known = unit <= words
                 seen = counts[unit[known]]
-                model = after[np.append(0, classes[:-1]), classes].sum() - sizes[classes].sum() + np.log10(seen + 0.5).sum() + shared[endings[~known]].sum()
-                rows.append((len(words), int((seen > 0).sum()), np.log10(seen + 1.0).sum(), model, words[~known]))
-            kinds = pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.int64())
+                model = after[np.append(0, classes[:-1]), classes].sum() - sizes[classes].sum() + np.log10(seen + 0.5).sum() + shared[unit[~known] - words - 1].sum()
+                rows.append((len(unit), int((seen > 0).sum()), np.log10(seen + 1.0).sum(), model))
+            kinds = pa.int64(), pa.int64(), pa.float64(), pa.float64()
             columns = [pa.array([row[i] for row in rows], kind) for i, kind in enumerate(kinds)]
-            yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("doc_id"), *columns], ["row", "doc_id", "n_tokens", "n_known", "logs", "model", "rare"])
+            kept = [batch.column(name) for name in ("row", "doc_id", "held_out")]
+            yield pa.RecordBatch.from_arrays([*kept, *columns], ["row", "doc_id", "held_out", "n_tokens", "n_known", "logs", "model"])
 
     return run
 
@@ -296,36 +319,38 @@ def text_scores(documents: DataFrame) -> DataFrame:
     rows count as often as they occur. Other columns are not read.
     """
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
-    texts = documents.select("doc_id", F.col("text").cast("binary").alias("text"))
-    training = texts.where(~held_out).select("text")
+    texts = documents.select(
+        F.monotonically_increasing_id().alias("row"), "doc_id", held_out.alias("held_out"), F.col("text").cast("binary").alias("text")
+    )
     counts = written(
-        training.mapInArrow(_count_words, "word long, ending long, n long").groupBy("word").agg(F.sum("n").alias("n"), F.first("ending").alias("ending")),
+        texts.where("not held_out").select("text").mapInArrow(_count_words, "word long, ending long, n long").groupBy("word").agg(F.sum("n").alias("n"), F.first("ending").alias("ending")),
         "word-counts",
     )
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("types")).first()
     often = (F.col("n") >= LEAST) | (F.col("word") == END)
-    top = counts.where(often).select("word", "n").toArrow()
-    words, numbers = top["word"].to_numpy(), top["n"].to_numpy()
+    top = counts.where(often).select("word", "ending", "n").toArrow()
+    words, endings, numbers = (column.to_numpy() for column in top.columns)
     ends = numbers[words == END].sum()
     order = np.argsort(words)
     order = order[words[order] != END]
-    units, numbers = Units(words[order]), np.append(ends, numbers[order])
+    units, endings, numbers = Units(words[order]), endings[order], np.append(ends, numbers[order])
+
+    numbered = written(texts.mapInArrow(_number_words(units), "row long, doc_id long, held_out boolean, units binary, rare array<long>"), "numbered-texts")
+    training = numbered.where("not held_out").select("units")
 
     first = 1 + np.sort(np.lexsort((units.words, -numbers[1:]))[:FIRST_WORDS])
-    few = Units(units.words[first - 1])
-    pairs = np.zeros(len(few) ** 2)
-    found = training.mapInArrow(_count_pairs(few), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()  # as many rows at most
+    few = 1 + len(first) + ENDINGS
+    among = np.concatenate([[0], 1 + len(first) + endings, 1 + len(first) + np.arange(ENDINGS)]).astype(np.uint16)
+    among[first] = 1 + np.arange(len(first))
+    pairs = np.zeros(few**2)
+    found = training.mapInArrow(_count_pairs(among, few), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()  # as many rows at most
     pairs[found["pair"].to_numpy()] = found["n"].to_numpy()
-    placed = exchange_clustering(pairs.reshape(len(few), len(few))).astype(np.uint8)
+    placed = exchange_clustering(pairs.reshape(few, few)).astype(np.uint8)
 
     # Every other word starts in the class of its ending.
-    of, fixed = np.zeros(len(units), dtype=np.uint8), np.zeros(len(units), dtype=bool)
-    of[-ENDINGS:] = placed[-ENDINGS:]
-    endings = counts.where(often).select("word", "ending").toArrow()
-    of[units.of(endings["word"].to_numpy(), endings["ending"].to_numpy())] = placed[-ENDINGS:][endings["ending"].to_numpy()]
-    of[first], of[0] = placed[1:-ENDINGS], 0
+    of, fixed = placed[among], np.zeros(len(units), dtype=bool)
     fixed[first] = fixed[0] = True
-    of, table = cluster_units(training, units, of, fixed)
+    of, table = cluster_units(training, of, fixed)
 
     n, types = np.zeros(ENDINGS), np.zeros(ENDINGS)
     for row in counts.where(~often).groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("types")).collect():
@@ -335,19 +360,16 @@ def text_scores(documents: DataFrame) -> DataFrame:
     after = np.log10((table + CLASSES * share) / (table.sum(axis=1, keepdims=True) + CLASSES))
     parts = after, np.log10(np.maximum(sizes, 0.5)), np.log10(n + 0.5) - np.log10(n + types + 1)
 
-    partial = written(
-        texts.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInArrow(
-            _score(units, of, numbers, *parts),
-            "row long, doc_id long, n_tokens long, n_known long, logs double, model double, rare array<long>",
-        ),
-        "partial-scores",
+    partial = numbered.select("row", "doc_id", "held_out", "units").mapInArrow(
+        _score(len(units.words), of, numbers, *parts),
+        "row long, doc_id long, held_out boolean, n_tokens long, n_known long, logs double, model double",
     )
-    rare = partial.select("row", F.explode("rare").alias("word")).join(counts.select("word", "n"), "word")
+    rare = numbered.select("row", F.explode("rare").alias("word")).join(counts.select("word", "n"), "word")
     rare = rare.groupBy("row").agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("n") + 1)).alias("rare_logs"))
     more = F.coalesce("rare_logs", F.lit(0.0))
-    return partial.drop("rare").join(rare, "row", "left").select(
+    return partial.join(rare, "row", "left").select(
         "doc_id",
-        held_out.alias("held_out"),
+        "held_out",
         "n_tokens",
         (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
         F.lit(int(total["tokens"])).cast("long").alias("train_tokens"),
