@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from ..functions.numeric import exact_mean, mean_of, rounded_mean
 from ..functions.text import strip_ws
+from ..sources.warehouse import written
+from .numbering import numbered
 from .requests import join_requests, request_keys, rolled_partials
 from .staging import CLEAN_CTE, SKILL_FACTS_SQL, clean_postings, weighted_skill_facts
 
@@ -32,16 +34,20 @@ def _top(df: DataFrame, part: list[str], order: list, k: int) -> DataFrame:
     return df.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
 
 
-def skill_pay(postings: DataFrame) -> DataFrame:
-    """Per skill: skill-fact rows and their mean salary, rounded; best-paid first."""
-    per_skill = weighted_skill_facts(postings, keys=[]).select(
+def paid_skills(postings: DataFrame) -> DataFrame:
+    """Per skill: skill-fact rows and their mean salary, rounded."""
+    return weighted_skill_facts(postings, keys=[]).select(
         "skill",
         F.col("mentions").alias("job_count"),
         rounded_mean(F.col("salary_dsum"), F.col("mentions")).cast("double").alias("avg_salary_lpa"),
     )
-    # One row per skill; the vocabulary is small next to the facts.
-    w = Window.orderBy(F.col("avg_salary_lpa").desc_nulls_last(), F.col("skill").asc())
-    return per_skill.withColumn("position", F.row_number().over(w).cast("long"))
+
+
+def skill_pay(postings: DataFrame) -> DataFrame:
+    """The rows of ``paid_skills`` with their position, from 1, best-paid first."""
+    skills = written(paid_skills(postings), "paid-skills")
+    ranked = numbered(skills, F.col("avg_salary_lpa").desc_nulls_last(), F.col("skill").asc())
+    return ranked.withColumn("position", F.col("position") + 1)
 
 
 def top_skills(pay: DataFrame, k: int = 5) -> DataFrame:

@@ -98,7 +98,7 @@ def run_city_archetype_job(spark: SparkSession, folder: str, output: str) -> dic
     found = {
         "hidden_gems": economics.hidden_gems(mart),
         "value_traps": economics.value_traps(mart),
-        "top_skills": skills.top_skills(skills.skill_pay(i.postings)),
+        "top_skills": skills.top_skills(skills.paid_skills(i.postings)),
     }
     reports = {"city_mart": mart} | {name: replace_table(df, f"{output}/{name}") for name, df in found.items()}
     clustered = replace_table(clustering.cluster_cities(mart), f"{output}/city_clusters")

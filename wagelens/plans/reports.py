@@ -152,7 +152,7 @@ def skill_pay(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_skills(spark: SparkSession, folder: str) -> DataFrame:
     """The five best-paid skills."""
-    return skills.top_skills(skill_pay(spark, folder))
+    return skills.top_skills(skills.paid_skills(Inputs(spark, folder).postings))
 
 
 def skill_stats(spark: SparkSession, folder: str) -> DataFrame:
