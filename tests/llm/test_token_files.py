@@ -42,12 +42,11 @@ def test_ids_lie_flat_in_the_files(spark, library):
             assert library.decode(ids[start : end - 1].tolist()) == ("first one", "second")[doc_id - 1] and ids[end - 1] == 2
 
 
-def test_long_texts_are_cut_where_no_token_runs_across(library, monkeypatch):
-    monkeypatch.setattr(token_files, "CHARS", 5)
-    for text in ("it's  two   spaces\n and a\t tab ,  , x", "nospaceatallinthistext", "a b c d e f g h i j k"):
-        pieces = list(token_files._pieces(text))
-        assert "".join(pieces) == text
-        assert [i for piece in pieces for i in library.encode(piece).ids] == library.encode(text).ids
+def test_words_are_cut_where_no_token_runs_across(library):
+    encode = token_files.Encoder(token_files.tokenizer_path())
+    texts = ["it's  two   spaces\n and a\t tab ,  , x", "nospaceatallinthistext", " a b \u3000 c\u00a0 d e \x1c f ", "a b", ""]
+    for _ in range(2):  # unknown words, then known ones
+        assert [np.frombuffer(ids, encode.kind).tolist() for ids in encode(texts)] == [library.encode(text).ids for text in texts]
 
 
 def test_an_empty_table_has_no_files(spark):

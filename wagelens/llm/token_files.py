@@ -1,7 +1,7 @@
 """Token ids of a corpus as flat binary files that training jobs map into memory.
 
-Documents are encoded, sorted by doc_id and written by as many tasks as Spark likes. Each
-task writes pairs of files: ``.bin`` holds nothing but ids, one after the other, as unsigned
+Documents are sorted by doc_id, then encoded and written by as many tasks as Spark likes.
+Each task writes pairs of files: ``.bin`` holds nothing but ids, one after the other, as unsigned
 integers of 16 bits (32 if the vocabulary needs them); ``.idx`` holds 64-bit integers, where
 each document starts in it, the end of the last one, and then the doc_ids. All numbers are
 little-endian. Sums over the files before it tell where a file starts in the whole corpus.
@@ -13,7 +13,7 @@ import os
 import re
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -30,11 +30,16 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 END = 2
 #: A file is closed once it holds so many tokens, so that later reads can share the work.
 FILE_TOKENS = 1 << 27
-#: Characters encoded at once. The tokenizer keeps over 100 bytes for each token that it makes.
+#: Characters read or encoded before a task hands on what it has.
 CHARS = 1_000_000
+#: Words whose ids are remembered.
+REMEMBERED = 800_000
+#: New words encoded as one text.
+RUN_WORDS = 5000
 #: Stands for a doc_id that is null.
 NO_ID = -(1 << 63)
-_WORD_BORDER = re.compile(r" (?=\S)")
+#: Before the space of a word, where no token of a byte-level tokenizer runs across.
+_WORD_BORDER = re.compile(r"(?= \S)")
 
 
 @lru_cache(maxsize=1)
@@ -57,55 +62,64 @@ def id_type(path: str) -> str:
     return "<u2" if tokenizer(path).get_vocab_size() <= 1 << 16 else "<u4"
 
 
-def _pieces(text: str) -> Iterator[str]:
-    """``text`` cut before the space of a word, where no token of a byte-level tokenizer runs across."""
-    start = 0
-    while len(text) - start > CHARS:
-        border = _WORD_BORDER.search(text, start + CHARS)
-        if border is None:
-            break
-        yield text[start : border.start()]
-        start = border.start()
-    yield text[start:]
+class Encoder:
+    """Encodes texts word by word into packed ids, and remembers the words.
 
+    New words are encoded many at a time, as one text. How many bytes each token stands
+    for then tells which of the ids belong to which word.
+    """
 
-def _encode(path: str, end: int):
-    """Each text's ids with the end id behind them, packed."""
-
-    def run(batches):
-        encode, kind = tokenizer(path).encode_batch_fast, id_type(path)
-
-        def encoded(pieces: list[str]) -> list[np.ndarray]:
-            return [np.array(found.ids, dtype=kind) for found in encode(pieces, add_special_tokens=False)]
-
-        for batch in batches:
-            parts, ids, held, size = [], [], [], 0
-            for text in batch.column("text"):
-                pieces = list(_pieces(text.as_py() or ""))
-                parts.append(len(pieces))
-                for piece in pieces:
-                    held.append(piece)
-                    size += len(piece)
-                    if size > CHARS:
-                        ids += encoded(held)
-                        held, size = [], 0
-            ids += encoded(held)
-            ends = np.cumsum([0, *parts])
-            rows = [b"".join([*(part.tobytes() for part in ids[a:b]), np.array([end], kind).tobytes()]) for a, b in zip(ends, ends[1:])]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(rows, pa.binary())], ["doc_id", "ids"])
-
-    return run
+    def __init__(self, path: str):
+        found = tokenizer(path)
+        self.encode = found.encode_batch_fast
+        self.kind = id_type(path)
+        vocabulary = found.get_vocab()
+        self.sizes = np.zeros(max(vocabulary.values()) + 1, dtype=np.int64)
+        self.sizes[list(vocabulary.values())] = list(map(len, vocabulary))  # a character of a token stands for a byte
+        self.known: dict[str, bytes] = {}
+
+    def _learn(self, words: list[str]) -> None:
+        spaced = [word for word in words if word[:1] == " "]
+        runs = [[word] for word in words if word[:1] != " "] + [spaced[i : i + RUN_WORDS] for i in range(0, len(spaced), RUN_WORDS)]
+        for run, found in zip(runs, self.encode(list(map("".join, runs)), add_special_tokens=False)):
+            ids = np.array(found.ids, dtype=self.kind)
+            ends = np.cumsum([len(word.encode()) for word in run])
+            cuts = np.searchsorted(np.cumsum(self.sizes[ids]), ends, side="right") * ids.itemsize
+            data = ids.tobytes()
+            self.known.update(zip(run, map(data.__getitem__, map(slice, [0, *cuts[:-1].tolist()], cuts.tolist()))))
+
+    def __call__(self, texts: list[str]) -> list[bytes]:
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        cut = [_WORD_BORDER.split(text) for text in texts]
+        self._learn([word for word in set().union(*cut) if word not in self.known])
+        return [b"".join(map(self.known.__getitem__, words)) for words in cut]
+
+
+def _encoded(batches: Iterable[pa.RecordBatch], path: str, end: int) -> Iterator[tuple[int | None, bytes]]:
+    """doc_id and packed ids of each text, with the end id behind them."""
+    encode = Encoder(path)
+    last = np.array([end], encode.kind).tobytes()
+    for batch in batches:
+        doc_ids, held, size = batch.column("doc_id").to_pylist(), [], 0
+        for i, text in enumerate(batch.column("text"), start=1):
+            held.append(text.as_py() or "")
+            size += len(held[-1])
+            if size > CHARS or i == len(batch):
+                yield from ((doc_id, ids + last) for doc_id, ids in zip(doc_ids[i - len(held) : i], encode(held)))
+                held, size = [], 0
 
 
 _FILES = "task long, number long, path string, documents long, tokens long, width long"
 
 
-def _write(folder: str, width: int):
-    """Write a partition's documents in their order, and return the finished pairs of files."""
+def _write(folder: str, tokenizer_file: str, end: int):
+    """Encode and write a partition's documents in their order, and return the finished pairs of files."""
 
     def run(batches):
         store, root = fs.FileSystem.from_uri(folder)
         store.create_dir(root)
+        width = np.dtype(id_type(tokenizer_file)).itemsize
         out, name, starts, doc_ids = None, "", [0], []
         finished = []
 
@@ -115,18 +129,16 @@ def _write(folder: str, width: int):
                 index.write(np.array([*starts, *doc_ids], dtype="<i8").tobytes())
             finished.append((name, len(doc_ids), starts[-1]))
 
-        for batch in batches:
-            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), batch.column("ids")):
-                if out is None:
-                    name, starts, doc_ids = uuid.uuid4().hex, [0], []
-                    out = store.open_output_stream(f"{root}/{name}.bin", compression=None)
-                data = ids.as_buffer()
-                out.write(data)
-                starts.append(starts[-1] + data.size // width)
-                doc_ids.append(NO_ID if doc_id is None else doc_id)
-                if starts[-1] > FILE_TOKENS:
-                    close()
-                    out = None
+        for doc_id, ids in _encoded(batches, tokenizer_file, end):
+            if out is None:
+                name, starts, doc_ids = uuid.uuid4().hex, [0], []
+                out = store.open_output_stream(f"{root}/{name}.bin", compression=None)
+            out.write(ids)
+            starts.append(starts[-1] + len(ids) // width)
+            doc_ids.append(NO_ID if doc_id is None else doc_id)
+            if starts[-1] > FILE_TOKENS:
+                close()
+                out = None
         if out is not None:
             close()
         task = TaskContext.get().partitionId()
@@ -149,12 +161,10 @@ def write_tokens(documents: DataFrame, folder: str, path: str | None = None, end
     A null or empty text has only its end. Rows without doc_id come first. Rows that repeat
     a doc_id follow each other. An empty table has no files. Other columns are not read.
     """
-    path = tokenizer_path(path)
-    texts = documents.select(F.col("doc_id").cast("long"), "text")
-    encoded = written(texts.mapInArrow(_encode(path, end), "doc_id long, ids binary"), "encoded-documents")
+    texts = documents.select(F.col("doc_id").cast("long"), "text", F.monotonically_increasing_id().alias("row"))
     order = F.col("doc_id").asc_nulls_first(), F.col("row")
-    rows = encoded.withColumn("row", F.monotonically_increasing_id()).repartitionByRange(*order).sortWithinPartitions(*order)
-    files = written(rows.select("doc_id", "ids").mapInArrow(_write(folder, np.dtype(id_type(path)).itemsize), _FILES), "token-files")
+    texts = texts.repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "text")
+    files = written(texts.mapInArrow(_write(folder, tokenizer_path(path), end), _FILES), "token-files")
     before = Window.orderBy("task", "number").rowsBetween(Window.unboundedPreceding, -1)  # over the list of files, not over documents
     return files.select("path", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("first"), "documents", "tokens", "width")
 
