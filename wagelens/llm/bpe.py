@@ -257,22 +257,28 @@ def rank_path(path: str | None = None) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE)
 
 
-def encode_texts(documents: DataFrame, path: str | None = None) -> DataFrame:
+def encode_texts(documents: DataFrame, path: str | None = None, decoded: bool = False) -> DataFrame:
     """Token ids of every whole text of ``documents(doc_id, text)``: (doc_id, ids).
 
+    With ``decoded`` there is also ``text``, what the ids decode to.
+
     A null or empty text has an empty list. Rows are kept as they are, repeated ones
     and those without doc_id included; other columns are not read.
     """
 
     def run(batches):
-        encode = tokenizer(rank_path(path)).encode
+        encode, decode = tokenizer(rank_path(path)).encode, tokenizer(rank_path(path)).decode
         for batch in batches:
             ids = [encode(text.as_py() or "") for text in batch.column("text")]
             ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
             lists = pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int32), *ids]))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists], ["doc_id", "ids"])
+            columns = {"doc_id": batch.column("doc_id"), "ids": lists}
+            if decoded:
+                columns["text"] = pa.array(["".join(decode(row.tolist())) for row in ids], pa.string())
+            yield pa.RecordBatch.from_pydict(columns)
 
-    return documents.select("doc_id", "text").mapInArrow(run, f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, ids array<int>")
+    kind = documents.schema["doc_id"].dataType.simpleString()
+    return documents.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, ids array<int>" + (", text string" if decoded else ""))
 
 
 def decode_tokens(tokens: DataFrame, path: str | None = None) -> DataFrame:
@@ -288,14 +294,14 @@ def decode_tokens(tokens: DataFrame, path: str | None = None) -> DataFrame:
 
 
 def token_digests(tokens: DataFrame, path: str | None = None) -> DataFrame:
-    """Check sums of ``tokens(doc_id, ids)``: of the ids, and of the text that they decode to."""
+    """Check sums of ``tokens(doc_id, ids)``: of the ids, and of the text that they decode to. A null list counts as empty."""
 
     def run(batches):
         decode = tokenizer(rank_path(path)).decode
         for batch in batches:
             sizes, of_ids, of_texts = [], [], []
             for ids in batch.column("ids"):
-                ids = ids.values.to_numpy()
+                ids = ids.values.to_numpy() if ids.is_valid else np.empty(0, np.int32)
                 text = hashlib.sha256()
                 for part in decode(ids.tolist()):
                     text.update(part.encode())

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.warehouse import written
+from .rows import ROW, with_row_keys, without_rows
 
 WINDOW = 10
 #: The most windows that tasks get as a hash set. Beyond it all document windows go to the join.
@@ -108,6 +109,7 @@ def document_contamination(spark, folder: str) -> DataFrame:
 
 
 def without_contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``documents`` without those that hold a window of a benchmark item."""
-    leaks = contaminated_words(documents, benchmark).where("n_hit > 0").select("doc_id").distinct()
-    return documents.join(leaks, "doc_id", "left_anti").select(*documents.columns)
+    """``documents`` without the rows that hold a window of a benchmark item, whether ids are missing or repeated or not."""
+    keyed = with_row_keys(documents)
+    found = contaminated_words(keyed.select(F.col(ROW).alias("doc_id"), "text"), benchmark)
+    return without_rows(keyed, found.where("n_hit > 0").select(F.col("doc_id").alias(ROW)))

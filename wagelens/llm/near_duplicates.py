@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from ..sources.warehouse import written
 from .components import connected_components
+from .rows import ROW, with_row_keys, without_rows
 from .words import mix, shingle_set
 
 REGISTERS = 256
@@ -282,6 +283,7 @@ def near_duplicate_documents(spark, folder: str) -> DataFrame:
 
 
 def without_near_duplicates(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """``documents`` with one document of each group of near copies."""
-    dropped = near_duplicate_groups(documents, threshold).where(~F.col("kept")).select("doc_id").distinct()
-    return documents.join(dropped, "doc_id", "left_anti").select(*documents.columns)
+    """``documents`` with one row of each group of near copies, whether ids are missing or repeated or not."""
+    keyed = with_row_keys(documents)
+    groups = near_duplicate_groups(keyed.select(F.col(ROW).alias("doc_id"), "text"), threshold)
+    return without_rows(keyed, groups.where(~F.col("kept")).select(F.col("doc_id").alias(ROW)))

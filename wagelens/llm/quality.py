@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.warehouse import written
+from .rows import ROW, with_row_keys, without_rows
 from .words import word_hashes, word_spans
 
 FEATURES = ("words", "word_length", "capitals", "symbols", "digits", "variety", "repeats", "pairs", "bars", "commonest", "stops")
@@ -94,10 +95,10 @@ def fit(labelled: DataFrame) -> Discriminant | None:
 def _statistics(batches):
     for batch in batches:
         rows = [text_statistics(text.as_py() or b"") for text in batch.column("text")]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(rows, pa.list_(pa.float64()))], ["doc_id", "features"])
+        yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("doc_id"), pa.array(rows, pa.list_(pa.float64()))], ["key", "doc_id", "features"])
 
 
-def quality_scores(documents: DataFrame, labels: DataFrame) -> DataFrame:
+def quality_scores(documents: DataFrame, labels: DataFrame, key: str = "doc_id") -> DataFrame:
     """Score ``documents(doc_id, text)`` by what ``labels(doc_id, quality)`` marks as good (1) and bad (0).
 
     Labels of documents whose crc32 of the id as text leaves 2 when divided by 4 are
@@ -105,10 +106,11 @@ def quality_scores(documents: DataFrame, labels: DataFrame) -> DataFrame:
     from 0 to 1 and ``predicted``, 1 from ``ACCEPTED`` on. Null and empty texts are
     scored as texts without words. Without labels of both classes every score is 1,
     so that nothing is rejected on no evidence. Null labels and ids take no part in
-    the fit; other columns are not read.
+    the fit. ``key`` may name an integer column to return as ``key`` beside the others, to
+    tell rows apart; other columns are not read.
     """
     prints = written(
-        documents.select("doc_id", F.col("text").cast("binary").alias("text")).mapInArrow(_statistics, "doc_id long, features array<double>"),
+        documents.select(F.col(key).alias("key"), "doc_id", F.col("text").cast("binary").alias("text")).mapInArrow(_statistics, "key long, doc_id long, features array<double>"),
         "text-statistics",
     )
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
@@ -118,11 +120,11 @@ def quality_scores(documents: DataFrame, labels: DataFrame) -> DataFrame:
         for batch in batches:
             x = np.array(batch.column("features").to_pylist()).reshape(-1, len(FEATURES))
             scores = model.score(x) if model else np.ones(len(x))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores, pa.float64())], ["doc_id", "score"])
+            yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("doc_id"), pa.array(scores, pa.float64())], ["key", "doc_id", "score"])
 
-    return prints.mapInArrow(run, "doc_id long, score double").select(
-        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= ACCEPTED).cast("int").alias("predicted")
-    )
+    scored = prints.mapInArrow(run, "key long, doc_id long, score double")
+    named = [] if key == "doc_id" else ["key"]
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= ACCEPTED).cast("int").alias("predicted"), *named)
 
 
 def document_quality(spark, folder: str) -> DataFrame:
@@ -131,8 +133,7 @@ def document_quality(spark, folder: str) -> DataFrame:
 
 
 def without_low_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """``documents`` without those that are rejected. A repeated doc_id goes only if all its texts are rejected."""
-    rejected = (
-        quality_scores(documents, labels).groupBy("doc_id").agg(F.max("predicted").alias("best")).where("best = 0").select("doc_id")
-    )
-    return documents.join(rejected, "doc_id", "left_anti").select(*documents.columns)
+    """``documents`` without the rows that are rejected, each judged by its own text."""
+    keyed = with_row_keys(documents)
+    rejected = quality_scores(keyed, labels, key=ROW).where("predicted = 0")
+    return without_rows(keyed, rejected.select(F.col("key").alias(ROW)))
