@@ -2,7 +2,8 @@
 
 Each stage takes (spark, docs, folder), where ``docs`` is what the stage before it
 kept and ``folder`` holds the tables that a stage may need beside it. All but the last
-return the columns of ``documents``; the last returns token ids.
+return the columns of ``documents``; the last returns token ids and the
+text that they decode to.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    return encode_texts(docs)
+    return encode_texts(docs, decoded=True)
 
 
 STAGES = [
