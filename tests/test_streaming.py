@@ -72,7 +72,7 @@ def test_stream_upsert_equals_batch_merge(spark, folder, arrivals):
     base = tempfile.mkdtemp(prefix="stream-upsert-")
     landing, ckpt, out = f"{base}/landing", f"{base}/ckpt", f"{base}/out"
     _land(parts[:3], landing)
-    stream.stream_upsert_postings(spark, landing, ckpt, out, compact_every=2)
+    stream.stream_upsert_postings(spark, landing, ckpt, out)
     _land(parts[3:], landing)
-    got = stream.stream_upsert_postings(spark, landing, ckpt, out, compact_every=2)
+    got = stream.stream_upsert_postings(spark, landing, ckpt, out)
     assert_same_rows(got.toPandas(), quality.latest_versions(raw).toPandas())

@@ -116,6 +116,6 @@ def approx_top_demand_skills(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def current_postings_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the raw postings quarter by quarter of arrival into a fresh current-postings table."""
+    """Merge the raw postings year by year of arrival into a fresh current-postings table."""
     arrivals = Inputs(spark, folder).raw_postings
-    return run_upsert_job(spark, arrivals, fresh_location(spark, "current_postings"), grain="quarter")
+    return run_upsert_job(spark, arrivals, fresh_location(spark, "current_postings"), grain="year")

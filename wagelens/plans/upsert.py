@@ -1,104 +1,62 @@
-"""The current-postings table: a merged base plus the batches that arrived after it.
+"""The current-postings table: per job its latest arrival, merged from batches as they come.
 
-Each arriving batch is written on its own and recorded in a commit log; every
-few batches the base and the new batches are merged by job id into a new base.
-Reading the table merges the base with the recorded batches after it, so the
-result is always "latest version per job id, exact repeats once", while a batch
-costs only the write of its own rows. Rewriting a recorded batch, or merging a
-batch twice, changes nothing: the merge is idempotent.
+Each merge joins the table with the rows that arrived and writes the result as the next
+table, in a folder of its own. Then it adds a line to the list of merges, and only that
+makes the new table the current one: a stopped merge leaves nothing that a reader sees.
+Merging rows again changes nothing, so a batch may be repeated.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import quality
 from ..schemas import POSTING_COLUMNS, POSTINGS
 from ..session import fresh_location
-from ..sources.warehouse import read_if_present, replace_table
-
-
-class CurrentPostings:
-    def __init__(self, spark: SparkSession, location: str, compact_every: int = 8):
-        self.spark = spark
-        self.location = location.rstrip("/")
-        self.compact_every = compact_every
-        self._entries: list[tuple[int, int]] | None = None
+from ..sources.warehouse import read_if_present
 
-    def _log(self) -> list[tuple[int, int]]:
-        """Commit records, read from storage once per writer and then kept up to date."""
-        if self._entries is None:
-            log = read_if_present(self.spark, f"{self.location}/commit_log")
-            self._entries = [] if log is None else [(r["batch"], r["base"]) for r in log.collect()]
-        return self._entries
+_MERGES = "number int, path string, batch string"
 
-    def state(self) -> tuple[int, int, list[int]]:
-        """(last recorded batch, current base, recorded batches after the base)."""
-        log = self._log()
-        last = max((b for b, _ in log), default=0)
-        base = max((bs for _, bs in log), default=0)
-        return last, base, sorted(b for b, _ in log if b > base)
 
-    def append(self, rows: DataFrame, batch: int) -> None:
-        """Write and record batch number ``batch`` (> 0); already recorded batches are skipped."""
-        last, base, pending = self.state()
-        if batch <= last:
-            return
-        rows.select(*POSTING_COLUMNS).write.mode("overwrite").parquet(f"{self.location}/batch={batch}")
-        pending.append(batch)
-        if len(pending) >= self.compact_every:
-            replace_table(self._merged(base, pending), f"{self.location}/base={batch}")
-            base = batch
-        self._record(batch, base)
+def _merges(spark: SparkSession, location: str) -> DataFrame:
+    found = read_if_present(spark, f"{location}/merges")
+    return spark.createDataFrame([], _MERGES) if found is None else found
 
-    def compact(self) -> None:
-        """Merge the recorded batches into a new base now."""
-        last, base, pending = self.state()
-        if pending:
-            replace_table(self._merged(base, pending), f"{self.location}/base={last}")
-            self._record(last, last)
 
-    def read(self) -> DataFrame:
-        _, base, pending = self.state()
-        if not pending and base > 0:
-            return self.spark.read.parquet(f"{self.location}/base={base}")
-        return self._merged(base, pending)
+def current_postings(spark: SparkSession, location: str) -> DataFrame:
+    """The table after the last finished merge; empty before the first."""
+    last = _merges(spark, location).orderBy(F.desc("number")).first()
+    return spark.createDataFrame([], POSTINGS) if last is None else spark.read.schema(POSTINGS).parquet(last["path"])
 
-    def _record(self, batch: int, base: int) -> None:
-        self.spark.createDataFrame([(batch, base)], "batch int, base int").write.mode("append").parquet(
-            f"{self.location}/commit_log"
-        )
-        self._log().append((batch, base))
 
-    def _merged(self, base: int, batches: list[int]) -> DataFrame:
-        paths = [f"{self.location}/batch={b}" for b in batches]
-        if base > 0:
-            paths.insert(0, f"{self.location}/base={base}")
-        if not paths:
-            return self.spark.createDataFrame([], POSTINGS)
-        # One scan over all the folders keeps the merge plan a single relation.
-        return quality.latest_versions(self.spark.read.schema(POSTINGS).parquet(*paths))
+def merge_postings(spark: SparkSession, location: str, rows: DataFrame, batch: str | None = None) -> None:
+    """Merge ``rows`` into the table at ``location``; ``batch`` names them in the list of merges."""
+    number = _merges(spark, location).agg(F.coalesce(F.max("number"), F.lit(0))).first()[0] + 1
+    path = f"{location}/table-{number}-{uuid.uuid4().hex}"
+    merged = current_postings(spark, location).union(rows.select(*POSTING_COLUMNS))
+    quality.latest_versions(merged).write.parquet(path)
+    spark.createDataFrame([(number, path, batch)], _MERGES).coalesce(1).write.mode("append").parquet(f"{location}/merges")
 
 
-def run_upsert_job(spark: SparkSession, arrivals: DataFrame, output: str, batch_col: str = "ingested_at",
-                   grain: str = "month", compact_every: int = 1) -> DataFrame:
-    """Merge arrivals into the current-postings table at ``output``, one arrival period at a time.
+def run_upsert_job(spark: SparkSession, arrivals: DataFrame, output: str, batch_col: str = "ingested_at", grain: str = "month") -> DataFrame:
+    """Merge ``arrivals`` into the current-postings table at ``output``, one arrival period at a time.
 
-    Batches are the ``grain`` periods of ``batch_col`` in order. A later run takes
-    what arrived at or after the latest time in the table, so rows that came later
-    for a period already merged are merged too; merging a row twice changes nothing.
-    New arrivals are written once, by period, and each batch reads its own part.
+    Batches are the ``grain`` periods of ``batch_col`` in order. A batch is named by its
+    period, its number of rows and a digest of them. A later run skips the batches already
+    merged, and merges a period again for which more rows have come since, however late.
     """
-    table = CurrentPostings(spark, output, compact_every)
-    latest = table.read().agg(F.max(batch_col)).first()[0]
-    fresh = arrivals if latest is None else arrivals.where((F.col(batch_col) >= F.lit(latest)) | F.col(batch_col).isNull())
+    period = F.coalesce(F.date_format(F.date_trunc(grain, batch_col), "yyyy-MM-dd"), F.lit(""))
     staged = fresh_location(spark, "arrivals")
-    fresh.withColumn("period", F.date_format(F.date_trunc(grain, batch_col), "yyyy-MM-dd")).write.partitionBy("period").parquet(staged)
-    kept = spark.read.schema(fresh.schema.add("period", "string")).parquet(staged)
-    last, _, _ = table.state()
-    periods = [row["period"] for row in kept.select("period").distinct().orderBy("period").collect()]
-    for number, period in enumerate(periods, start=last + 1):
-        table.append(kept.where(F.col("period").eqNullSafe(F.lit(period))), number)
-    table.compact()
-    return table.read()
+    arrivals.select(*POSTING_COLUMNS).withColumn("period", period).write.partitionBy("period").parquet(staged)
+    kept = spark.read.schema(f"{POSTINGS.simpleString()[7:-1].replace(':', ' ')}, period string").parquet(staged)
+    digest = F.sum(F.pmod(F.xxhash64(*POSTING_COLUMNS), F.lit(1 << 40)))  # stays in range
+    batches = kept.groupBy("period").agg(F.count("*").alias("rows"), digest.alias("digest")).orderBy("period").collect()
+    merged = {row["batch"] for row in _merges(spark, output).select("batch").collect()}
+    for batch in batches:  # a row per period
+        name = f"{batch['period']} {batch['rows']} {batch['digest']:x}"
+        if name not in merged:
+            merge_postings(spark, output, kept.where(F.col("period").eqNullSafe(batch["period"])), name)
+    return current_postings(spark, output)

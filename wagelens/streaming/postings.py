@@ -13,7 +13,7 @@ from ..operators import economics, staging
 from ..operators.resolve import with_resolved_city
 from ..sources.tables import CityOrder
 from ..operators.resolve import RESOLVED_CTE
-from ..plans.upsert import CurrentPostings
+from ..plans.upsert import current_postings, merge_postings
 
 POSTINGS_STREAM_SCHEMA = schemas.POSTINGS
 
@@ -106,18 +106,17 @@ def stream_skill_demand(spark: SparkSession, landing: str, checkpoint: str, outp
 
 
 def stream_upsert_postings(spark: SparkSession, landing: str, checkpoint: str, output: str,
-                           files_per_batch: int = 1, compact_every: int = 1) -> DataFrame:
+                           files_per_batch: int = 1) -> DataFrame:
     """Merge each micro-batch of arrivals into the current-postings table by job id.
 
-    Micro-batch ``n`` is recorded as batch ``n + 1`` of the table; a micro-batch
-    replayed after a stop is recognised and skipped. Returns the current table.
+    A micro-batch replayed after a stop is merged again, which changes nothing.
+    Returns the current table.
     """
-    table = CurrentPostings(spark, output, compact_every)
     raw = spark.readStream.schema(POSTINGS_STREAM_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(
         landing
     )
-    _run(raw, checkpoint, lambda batch, batch_id: table.append(batch, batch_id + 1), mode="append")
-    return table.read()
+    _run(raw, checkpoint, lambda batch, batch_id: merge_postings(spark, output, batch, f"micro-batch {batch_id}"), mode="append")
+    return current_postings(spark, output)
 
 
 # --- oracles (DuckDB): the final results once every row has arrived -----------
