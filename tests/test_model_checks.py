@@ -172,3 +172,15 @@ def test_shapley_values_match_brute_force_and_mllib(spark):
             assert m.phi == pytest.approx(phi[FEATURES.index(m.feature), c], abs=1e-9)
             assert m.base_value == pytest.approx(base[c], abs=1e-9)
             assert m.probability == pytest.approx(full[c], abs=1e-9)
+
+
+def test_cross_validation_sees_no_test_row_and_beats_the_mean_on_a_known_signal(spark):
+    # Built postings: the city sets the pay. Some job ids repeat, and rows without one repeat whole.
+    rows = [(f"J{i % 900}" if i % 10 else None, f"city {i % 20}", "Mid", "IT", "Hybrid", 10 + i % 20 + i / 10_000) for i in range(1500)]
+    clean = spark.createDataFrame(rows, "job_id string, city string, experience_level string, industry string, work_mode string, salary_lpa double")
+    got = salary_model.cross_validation(clean, num_trees=5).collect()
+    assert [row.fold for row in got] == list(range(5)) and sum(row.n_test for row in got) == len(rows)
+    assert all(row.n_train + row.n_test == len(rows) and 0.1 <= row.n_test / len(rows) <= 0.3 for row in got)
+    assert all(row.model_rmse < 0.5 * row.baseline_rmse for row in got)
+    empty = salary_model.cross_validation(clean.limit(0)).collect()
+    assert len(empty) == 5 and all(row.n_test == 0 and row.model_rmse is None for row in empty)

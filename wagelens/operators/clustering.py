@@ -157,6 +157,15 @@ def cluster_cities(mart: DataFrame, k: int = K, starts: int = STARTS, seed: int
     return out.select(mart["*"], labelled["cluster_id"], labelled["archetype"])
 
 
+def in_archetype_order(clusters: DataFrame) -> DataFrame:
+    """The clusters table sorted by archetype, then city and tier, in one file so that readers find it sorted.
+
+    It has a row per city and tier, however many postings there are.
+    """
+    order = [F.col(name).asc_nulls_last() for name in ("archetype", "city", "location_tier")]
+    return clusters.repartition(1).sortWithinPartitions(*order)
+
+
 def cluster_profile(clustered: DataFrame) -> DataFrame:
     """Per k-means cluster: cities, mean salary and mean expenses in original units."""
     return cluster_means(clustered.where(F.col("cluster_id").isNotNull())).select(

@@ -27,7 +27,7 @@ def _mart(spark: SparkSession, folder: str) -> DataFrame:
 def city_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """The mart with k-means cluster ids and archetype names (stored once per data folder)."""
     mart = _mart(spark, folder)
-    return stored_table(spark, "city_clusters", folder, lambda: clustering.cluster_cities(mart))
+    return stored_table(spark, "city_clusters", folder, lambda: clustering.in_archetype_order(clustering.cluster_cities(mart)))
 
 
 def standardized_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,7 +101,7 @@ def run_city_archetype_job(spark: SparkSession, folder: str, output: str) -> dic
         "top_skills": skills.top_skills(skills.paid_skills(i.postings)),
     }
     reports = {"city_mart": mart} | {name: replace_table(df, f"{output}/{name}") for name, df in found.items()}
-    clustered = replace_table(clustering.cluster_cities(mart), f"{output}/city_clusters")
+    clustered = replace_table(clustering.in_archetype_order(clustering.cluster_cities(mart)), f"{output}/city_clusters")
     model = explain.fit_surrogate(clustered)
     model.write().overwrite().save(f"{output}/cluster_surrogate")
     leaves = explain.forest_leaves(spark, f"{output}/cluster_surrogate")

@@ -13,7 +13,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import economics, heavy_hitters, staging
+from ..operators import economics, harmonize, heavy_hitters, staging
 from ..schemas import TABLES
 from ..session import fresh_location
 from ..sources.ingest import ingest_postings, table_profile
@@ -119,3 +119,16 @@ def current_postings_table(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the raw postings year by year of arrival into a fresh current-postings table."""
     arrivals = Inputs(spark, folder).raw_postings
     return run_upsert_job(spark, arrivals, fresh_location(spark, "current_postings"), grain="year")
+
+
+def run_harmonize_job(spark: SparkSession, folder: str, output: str) -> DataFrame:
+    """Write the postings with one spelling per value to ``output/postings``, and what was merged to ``output/merged_spellings``."""
+    postings = Inputs(spark, folder).raw_postings
+    found = harmonize.spellings(postings)
+    replace_table(found.where("value <> replacement"), f"{output}/merged_spellings")
+    return replace_table(harmonize.harmonized(postings, found), f"{output}/postings")
+
+
+def harmonized_postings(spark: SparkSession, folder: str) -> DataFrame:
+    """The postings of ``folder`` without spelling variants, as the job wrote them."""
+    return run_harmonize_job(spark, folder, fresh_location(spark, "harmonized"))

@@ -1,4 +1,4 @@
-"""Reading and replacing stored tables (Parquet folders)."""
+"""Reading and replacing stored tables, as Parquet folders or by name."""
 
 from __future__ import annotations
 
@@ -46,3 +46,23 @@ def written(df: DataFrame, name: str) -> DataFrame:
     path = fresh_location(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def save_table(df: DataFrame, name: str) -> DataFrame:
+    """Make ``df`` the whole table called ``name`` in the session's catalog, and return it read back by name.
+
+    The rows are written to a new folder, and only then does the name move to it: readers
+    see the old table or the new one, and what a stopped save left behind is never read.
+    Folders of earlier tables stay, for readers that are still at work on them.
+    """
+    spark = df.sparkSession
+    path = fresh_location(spark, name.replace("`", "").replace(".", "-"))
+    df.write.parquet(path)
+    if spark.catalog.tableExists(name):
+        if spark.table(name).schema == spark.read.parquet(path).schema:
+            spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+            spark.catalog.refreshTable(name)
+            return spark.table(name)
+        spark.sql(f"DROP TABLE {name}")  # the catalog's entry; the files stay
+    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
+    return spark.table(name)
