@@ -34,7 +34,7 @@ def test_a_refresh_stores_what_is_there_now(spark, folder, duck, tmp_path):
 
     # The same file with half of its rows: the next refresh follows it.
     half = spark.read.parquet(f"{folder}/postings.parquet").where(F.xxhash64("job_id") % 2 == 0).toPandas()
-    half.to_parquet(f"{tmp_path}/postings.parquet")
+    half.to_parquet(f"{tmp_path}/postings.parquet", coerce_timestamps="us", allow_truncated_timestamps=True)
     refresh.refresh(spark, str(tmp_path), "labour")
     assert _report(spark)["raw_salaries"][0] == len(half) < first["raw_salaries"][0]
     refresh.refresh(spark, str(tmp_path), "labour")
