@@ -176,7 +176,7 @@ def test_shapley_values_match_brute_force_and_mllib(spark):
 
 def test_cross_validation_sees_no_test_row_and_beats_the_mean_on_a_known_signal(spark):
     # Built postings: the city sets the pay. Some job ids repeat, and rows without one repeat whole.
-    rows = [(f"J{i % 900}" if i % 10 else None, f"city {i % 6}", "Mid", "IT", "Hybrid", 10 + 5 * (i % 6) + i / 10_000) for i in range(1500)]
+    rows = [(f"J{i % 900}" if i % 10 else None, f"city {i % 6}", f"level {i % 5}", "IT", "Hybrid", 10 + 5 * (i % 6) + i / 10_000) for i in range(1500)]
     clean = spark.createDataFrame(rows, "job_id string, city string, experience_level string, industry string, work_mode string, salary_lpa double")
     got = salary_model.cross_validation(clean, num_trees=5).collect()
     assert [row.fold for row in got] == list(range(5)) and sum(row.n_test for row in got) == len(rows)
