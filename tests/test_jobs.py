@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from tests.conftest import assert_same_rows
-from wagelens.operators import economics, skills
+from wagelens.operators import economics, skills, staging
 from wagelens.plans import archetypes, jobs
 from wagelens.session import fresh_location
 
@@ -36,3 +36,16 @@ def test_archetype_job_stores_its_reports(spark, folder, duck):
         "top_skills": skills.TOP_SKILLS_SQL,
     }.items():
         assert_same_rows(spark.read.parquet(f"{output}/{name}").toPandas(), duck.execute(sql).df())
+
+
+def test_dashboard_start_stores_its_working_set(spark, folder, duck):
+    working = jobs.load_working_set(spark, folder)
+    assert not working.from_stored_clusters
+    assert_same_rows(working.clean.toPandas(), duck.execute(staging.CLEAN_POSTINGS_SQL).df())
+    assert_same_rows(working.skill_facts.toPandas(), duck.execute(staging.SKILL_FACTS_SQL).df())
+    again = jobs.load_working_set(spark, folder)
+    assert sorted(again.clean.inputFiles()) == sorted(working.clean.inputFiles())
+
+    clusters = fresh_location(spark, "clusters")
+    spark.range(3).write.parquet(clusters)
+    assert jobs.load_working_set(spark, folder, clusters).city_table.count() == 3

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +19,7 @@ from ..sources.ingest import ingest_postings, table_profile
 from ..sources.tables import nan_to_null, table_path
 from ..sources.warehouse import read_if_present, replace_table
 from .inputs import Inputs
+from .store import stored_table
 from .upsert import run_upsert_job
 
 INPUT_TABLES = list(TABLES)
@@ -77,36 +77,31 @@ def run_mart_job(spark: SparkSession, folder: str, output: str) -> DataFrame:
 
 @dataclass
 class WorkingSet:
-    """What the dashboard keeps in memory: the city table, clean postings and skill facts."""
+    """What the dashboard works with: the city table, and clean postings and skill facts as stored tables."""
 
     city_table: DataFrame
     clean: DataFrame
     skill_facts: DataFrame
     from_stored_clusters: bool
 
-    def release(self) -> None:
-        """Free the memory; the tables can still be read, from their sources."""
-        self.clean.unpersist()
-        self.skill_facts.unpersist()
-
 
 def load_working_set(spark: SparkSession, folder: str, clusters_table: str | None = None) -> WorkingSet:
     """Use the stored city clusters table when present; otherwise derive the city table
     from postings with a two-way median split. Only a missing table triggers the
-    fallback; any other error is raised."""
+    fallback; any other error is raised. Clean postings and skill facts are stored when
+    first asked for, and later requests, also of other sessions, read them until the data
+    files change."""
     i = Inputs(spark, folder)
     stored = read_if_present(spark, clusters_table or table_path(folder, "city_clusters"))
     city_table = stored if stored is not None else i.start_table
-    clean = i.clean.persist(StorageLevel.MEMORY_AND_DISK)
-    facts = staging.skill_facts(i.postings).persist(StorageLevel.MEMORY_AND_DISK)
+    clean = stored_table(spark, "clean-postings", folder, lambda: i.clean)
+    facts = stored_table(spark, "skill-facts", folder, lambda: staging.skill_facts(i.postings))
     return WorkingSet(city_table, clean, facts, stored is not None)
 
 
 def dashboard_start(spark: SparkSession, folder: str) -> DataFrame:
-    """The dashboard's start-up city table for the data in ``folder``."""
-    working = load_working_set(spark, folder)
-    working.release()  # this report needs the city table alone
-    return working.city_table
+    """Store the dashboard's working set for the data in ``folder``, and return its start-up city table."""
+    return load_working_set(spark, folder).city_table
 
 
 def approx_top_demand_skills(spark: SparkSession, folder: str) -> DataFrame:

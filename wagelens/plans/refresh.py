@@ -20,7 +20,7 @@ from ..functions.numeric import SUM_DECIMAL
 from ..operators import clustering, economics, salary_model
 from ..operators.staging import CLEAN_COLUMNS
 from ..session import fresh_location
-from ..sources.ingest import normalize_postings, read_feed
+from ..sources.ingest import normalize_postings
 from ..sources.tables import read_table, table_path
 from ..sources.warehouse import save_table
 
@@ -45,7 +45,7 @@ def refresh(spark: SparkSession, folder: str, database: str = "default") -> None
 
     The salary forest is fitted anew too; ``stored_salary_forest`` loads it.
     """
-    postings = save_table(normalize_postings(read_feed(spark, table_path(folder, "postings"))), _name(database, "raw_salaries"))
+    postings = save_table(normalize_postings(spark.read.parquet(table_path(folder, "postings"))), _name(database, "raw_salaries"))
     costs = save_table(read_table(spark, folder, "city_costs"), _name(database, "city_cost_of_living"))
     raw = _name(database, "raw_salaries")
     spark.sql(

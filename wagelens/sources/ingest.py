@@ -1,6 +1,6 @@
 """Loading the raw postings feed: declared types, lower-case names, missing-value tokens.
 
-The feed may come as Parquet or as CSV with a header row. Column names are
+The feed comes as Parquet; see ``delivered`` for CSV files. Column names are
 lower-cased, every column is cast to its declared type by name, string values
 that are missing-value tokens become null, and NaN numbers become null. Nothing
 else is changed: no trimming, no case change, no dropped or added rows.
@@ -8,7 +8,7 @@ else is changed: no trimming, no case change, no dropped or added rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType
 
@@ -40,24 +40,20 @@ MISSING_TOKENS = [
 ]
 
 
-def read_feed(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Read a postings feed as stored (Parquet) or as text (CSV with a header row)."""
-    if fmt == "csv":
-        # Quotes inside quoted fields are doubled in the feed; nothing is inferred.
-        return spark.read.csv(path, header=True, escape='"', multiLine=True, nullValue=None, inferSchema=False)
-    return spark.read.parquet(path)
+def or_missing(text: Column) -> Column:
+    """``text``, or null where it is a missing-value token."""
+    return F.when(~F.array_contains(F.array(*[F.lit(t) for t in MISSING_TOKENS]), text), text)
 
 
 def normalize_postings(raw: DataFrame) -> DataFrame:
     """Lower-case names, null the missing-value tokens, cast to the declared schema."""
     df = raw.toDF(*[c.lower() for c in raw.columns])
-    tokens = F.array(*[F.lit(t) for t in MISSING_TOKENS])
     cols = []
     for field in schemas.POSTINGS.fields:
         c = F.col(field.name)
         source_type = df.schema[field.name].dataType
         if isinstance(source_type, StringType):
-            c = F.when(F.array_contains(tokens, c), F.lit(None).cast("string")).otherwise(c)
+            c = or_missing(c)
         c = c.cast(field.dataType)
         if isinstance(field.dataType, DoubleType):
             c = F.when(F.isnan(c), F.lit(None).cast("double")).otherwise(c)
@@ -65,12 +61,12 @@ def normalize_postings(raw: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def ingest_postings(spark: SparkSession, source: str, target: str, fmt: str = "parquet") -> tuple[DataFrame, dict]:
+def ingest_postings(spark: SparkSession, source: str, target: str) -> tuple[DataFrame, dict]:
     """Load the feed at ``source`` into the raw postings table at ``target``, replacing it whole.
 
     Returns the written table and its row and column counts.
     """
-    table = replace_table(normalize_postings(read_feed(spark, source, fmt)), target)
+    table = replace_table(normalize_postings(spark.read.parquet(source)), target)
     return table, {"rows": table.count(), "columns": len(table.columns)}
 
 
