@@ -74,9 +74,9 @@ def format_conversations(turns: DataFrame, template: str = TEMPLATE) -> DataFram
     def run(batches):
         render = compile_template(template, {"escape": escape})
         found: list[tuple] = []
+        size = 0
         for conversation, rows in groupby(_rows(batches, "conv_id", "role", "text"), key=itemgetter(0)):
             messages = ({"role": role, "text": text} for _, role, text in rows)
-            size = 0
             for part, (text, trained) in enumerate(_joined(render({"messages": messages}, False))):
                 found.append((conversation, part, text, trained))
                 size += len(text)
