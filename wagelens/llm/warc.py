@@ -112,6 +112,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     data = F.coalesce("html", F.lit("")).cast("binary")
     pages = pages.select("page_id", "url", data.alias("html"), F.sha1(data).alias("digest"))
     copies = pages.groupBy("digest").agg(F.max("page_id").alias("kept"), F.count("*").alias("n")).where("n > 1").drop("n")
+    copies = written(copies, "copied-payloads")  # joined as a table, so that Spark can split a payload that very many pages have
     rows = pages.join(copies, "digest", "left").select(
         "page_id", "url", "html", F.when(~F.col("page_id").eqNullSafe(F.col("kept")), F.col("kept")).alias("refers_to")
     )
