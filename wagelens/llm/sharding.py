@@ -36,7 +36,8 @@ def assign_shards(documents: DataFrame, shards: int = 24) -> DataFrame:
     ``law`` that holds, "bytes"; ``shard``, from 0; ``slot``, the row's place in its shard,
     without gaps; and ``grown_shard``, null, since this law keeps no place when shards are
     added. A null text counts as empty. Copies of a text share a shard unless they
-    overfill a range. Rows without doc_id and repeated rows are placed like others.
+    overfill a range. Rows without doc_id and repeated rows are placed like others, and
+    copies that overfill a range are spread row by row.
     """
     data = F.coalesce("text", F.lit("")).cast("binary")
     rows = written(
@@ -45,12 +46,13 @@ def assign_shards(documents: DataFrame, shards: int = 24) -> DataFrame:
             (F.octet_length(data) + 8).cast("long").alias("size"),
             F.crc32(data).alias("text_crc32"),
             F.xxhash64(data).alias("key"),
+            F.monotonically_increasing_id().alias("row"),  # fixed by writing the table
         ),
         "document-sizes",
     )
     total = rows.agg(F.sum("size")).first()[0] or 0
     ranges = int(min(MOST_RANGES, max(LEAST_RANGES, total // RANGE_BYTES)))
-    drawn = F.pmod(F.xxhash64("key", "doc_id"), F.lit(1 << 40)) / F.lit(float(1 << 40))
+    drawn = F.pmod(F.xxhash64("key", "row"), F.lit(1 << 40)) / F.lit(float(1 << 40))
     sample = rows.where(drawn < F.col("size") * (ranges * SAMPLES_PER_RANGE / max(total, 1)))
     cuts = sample.agg(F.percentile_approx("key", [i / ranges for i in range(1, ranges)], 20 * ranges)).first()[0]
     rows = rows.withColumn("range", _range_of(F.col("key"), sorted(set(cuts or []))))
@@ -59,11 +61,11 @@ def assign_shards(documents: DataFrame, shards: int = 24) -> DataFrame:
     fill = F.col("bytes") * ranges / max(total, 1)
     parts = F.when(fill > 2, F.ceil(fill)).otherwise(1).cast("long")
     rows = rows.join(F.broadcast(filled.select("range", parts.alias("parts"))), "range")  # one row a range: MOST_RANGES at most
-    mixed = F.xxhash64("doc_id")
+    mixed = F.xxhash64("row")
     rows = rows.withColumns(
         {"part": F.pmod(mixed, F.col("parts")), "key": F.when(F.col("parts") > 1, mixed).otherwise(F.col("key"))}
     )
-    rows = written(rows.drop("parts"), "ranges")
+    rows = written(rows.drop("parts", "row"), "ranges")
 
     # At most MOST_RANGES ranges and about as many parts more: a bounded table for one task.
     before = Window.orderBy("range", "part").rowsBetween(Window.unboundedPreceding, -1)
