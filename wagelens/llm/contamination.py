@@ -21,9 +21,12 @@ WINDOW = 10
 SET_SIZE = 200_000
 
 
+_BETWEEN = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"  # what separates words
+
+
 def _words(text: Column) -> Column:
     lower = F.translate(F.coalesce(text, F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
-    return F.filter(F.split(lower, r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"), lambda word: word != "")
+    return F.filter(F.split(lower, f"[{_BETWEEN}]+"), lambda word: word != "")
 
 
 def _let(value: Column, use) -> Column:
@@ -49,8 +52,9 @@ def contaminated_words(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Where items of ``benchmark(item_id, text)`` occur in ``documents(doc_id, text)``.
 
     Returns a row per input row: doc_id; ``n_words``; ``n_hit``, the words inside any
-    occurrence of a window; and ``items``, the sorted ids, as text, of the items that
-    have such windows. Null and empty texts have no words, and an item without words or
+    occurrence of a window; ``spans``, the runs of such words, as first and last word
+    counted from 0; and ``items``, the sorted ids, as text, of the items that have such
+    windows. Null and empty texts have no words, and an item without words or
     without item_id is found nowhere. Repeated rows and rows without doc_id are scanned
     like others; other columns are not read.
     """
@@ -84,13 +88,16 @@ def contaminated_words(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     matched = matched.join(F.broadcast(windows) if small else windows, "window")
     covered = F.flatten(F.collect_set(F.sequence("start", F.col("start") + F.size("window") - 1)))
     found = matched.groupBy("row").agg(
-        F.size(F.array_distinct(covered)).alias("n_hit"),
+        F.array_sort(F.array_distinct(covered)).alias("hit"),
         F.array_sort(F.collect_set(F.col("item_id").cast("string"))).alias("items"),
     )
+    hit = F.coalesce("hit", F.array().cast("array<int>"))
+    beside = lambda step: F.array_except(hit, F.transform(hit, lambda place: place + step))
     return scanned.join(found, "row", "left").select(
         "doc_id",
         F.col("n_words").cast("long").alias("n_words"),
-        F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
+        F.size(hit).cast("long").alias("n_hit"),
+        F.zip_with(beside(1), beside(-1), lambda first, last: F.struct(first.alias("first"), last.alias("last"))).alias("spans"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"),
     )
 
@@ -113,3 +120,19 @@ def without_contamination(documents: DataFrame, benchmark: DataFrame) -> DataFra
     keyed = with_row_keys(documents)
     found = contaminated_words(keyed.select(F.col(ROW).alias("doc_id"), "text"), benchmark)
     return without_rows(keyed, found.where("n_hit > 0").select(F.col("doc_id").alias(ROW)))
+
+
+def without_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``documents`` with the words of benchmark windows cut out of their texts, each with what follows it up to the next word.
+
+    All rows stay, and texts without such words stay as they are.
+    """
+    keyed = with_row_keys(documents)
+    found = contaminated_words(keyed.select(F.col(ROW).alias("doc_id"), "text"), benchmark).where("n_hit > 0")
+    cut = F.flatten(F.transform("_spans", lambda span: F.sequence(span["first"], span["last"])))
+    start = F.regexp_extract("text", f"^[{_BETWEEN}]*", 0)
+    pieces = F.regexp_extract_all("text", F.lit(f"[^{_BETWEEN}]+[{_BETWEEN}]*"), F.lit(0))
+    left = lambda pieces: F.transform(F.array_except(F.sequence(F.lit(0), F.size(pieces) - 1), cut), lambda i: F.get(pieces, i))
+    text = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(F.concat(start, F.array_join(_let(pieces, left), "")))
+    joined = keyed.join(found.select(F.col("doc_id").alias(ROW), F.col("spans").alias("_spans")), ROW, "left")
+    return joined.withColumn("text", text).select(*documents.columns)
