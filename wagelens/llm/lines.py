@@ -14,18 +14,20 @@ import string
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType
 
 from ..sources.warehouse import written
 from .cuckoo import CuckooFilter
 
 #: Lines whose key has fewer characters always stay.
 LEAST_CHARS = 10
-#: The key space is cut into so many shards, each with a filter of its own.
+#: The key space is cut into at least so many shards, each with a filter of its own.
 SHARDS = 64
-#: Lines are tested in groups of about so many, however often a line occurs.
+#: Shards double in number until they hold fewer references than this on average. Lines are tested in groups of at most about so many.
 GROUP_ROWS = 500_000
 
 _SPACE = "\t\n\x0b\x0c\r "
@@ -42,8 +44,14 @@ def _key(line: Column) -> Column:
     return F.when(F.length(plain) >= LEAST_CHARS, F.xxhash64(plain))
 
 
-def _shard(key: str) -> Column:
-    return F.pmod(F.col(key), F.lit(SHARDS)).alias("shard")
+def _shard(key: str, shards: int) -> Column:
+    return F.pmod(F.col(key), F.lit(shards)).alias("shard")
+
+
+@F.pandas_udf(ArrayType(BooleanType()))
+def _stays(keys: pd.Series, dropped: pd.Series) -> pd.Series:
+    """For each line of a document, given by its key (0 for a short line), whether it is not among those to drop."""
+    return pd.Series([None if gone is None else ~np.isin(lines, gone) for lines, gone in zip(keys, dropped)])
 
 
 def references(documents: DataFrame) -> DataFrame:
@@ -76,6 +84,7 @@ class LineIndex:
 
     references: DataFrame
     filters: DataFrame
+    shards: int = SHARDS
 
     @classmethod
     def empty(cls, spark: SparkSession) -> LineIndex:
@@ -84,13 +93,22 @@ class LineIndex:
     def _with(self, kept: DataFrame, touched: DataFrame) -> LineIndex:
         """The index over the references ``kept``; ``touched`` has the keys whose count may have changed."""
         several = F.min("doc_id") < F.max("doc_id")
+        shards = self.shards
+        while kept.count() > shards * GROUP_ROWS:
+            shards *= 2
+        if shards > self.shards:  # a filter cannot be split, but the references have all that it holds
+            shared = kept.groupBy("key").agg(several.alias("enters")).where("enters").select(_shard("key", shards), "key", "enters")
+            return LineIndex(kept, self._changed(self.filters.limit(0), shared), shards)
         before = self.references.join(touched, "key", "left_semi").groupBy("key").agg(several.alias("was"))
         after = kept.join(touched, "key", "left_semi").groupBy("key").agg(several.alias("is"))
         changed = before.join(after, "key", "full").select(
-            _shard("key"), "key", F.coalesce("is", F.lit(False)).alias("enters"), F.coalesce("was", F.lit(False)).alias("was")
+            _shard("key", shards), "key", F.coalesce("is", F.lit(False)).alias("enters"), F.coalesce("was", F.lit(False)).alias("was")
         ).where("enters <> was").drop("was")
-        filters = self.filters.groupBy("shard").cogroup(changed.groupBy("shard")).applyInArrow(_change_filters, _FILTERS)
-        return LineIndex(kept, written(filters, "line-filters"))
+        return LineIndex(kept, self._changed(self.filters, changed), shards)
+
+    @staticmethod
+    def _changed(filters: DataFrame, changes: DataFrame) -> DataFrame:
+        return written(filters.groupBy("shard").cogroup(changes.groupBy("shard")).applyInArrow(_change_filters, _FILTERS), "line-filters")
 
     def add(self, documents: DataFrame) -> LineIndex:
         """Take in ``documents(doc_id, text)``. Documents already there may come again with the same text."""
@@ -113,18 +131,23 @@ class LineIndex:
         where they are known, which saves cutting the texts once more.
         """
         lines = written(references(documents), "document-lines") if lines is None else lines
-        salts = max(1, -(-lines.count() // GROUP_ROWS))
-        salted = lines.select("*", _shard("key"), F.pmod(F.xxhash64("doc_id"), F.lit(salts)).alias("salt"))
-        copies = self.filters.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))).alias("salt"))
+        lines = lines.select("*", _shard("key", self.shards))
+        # A filter is copied only where a frequent line overfills its shard.
+        loads = lines.groupBy("shard").agg(F.ceil(F.count("*") / (2 * GROUP_ROWS)).alias("salts"))
+        loads = written(loads, "line-loads")
+        salted = lines.join(loads, "shard").select("key", "doc_id", "shard", F.pmod(F.xxhash64("doc_id"), "salts").alias("salt"))
+        copies = self.filters.join(loads, "shard").select("shard", "filter", F.explode(F.sequence(F.lit(0).cast("long"), F.col("salts") - 1)).alias("salt"))
         maybe = salted.groupBy("shard", "salt").cogroup(copies.groupBy("shard", "salt")).applyInArrow(_test_keys, "key long, doc_id long")
         maybe = written(maybe, "shared-lines")
         keepers = self.references.join(maybe.select("key").distinct(), "key", "left_semi").groupBy("key").agg(F.min("doc_id").alias("keeper"))
         keepers = written(keepers, "line-keepers")  # joined as a table, so that Spark can split a line that very many documents hold
         dropped = maybe.join(keepers, "key").where("keeper < doc_id").groupBy("doc_id").agg(F.collect_set("key").alias("_dropped"))
 
-        stays = lambda line: ~F.coalesce(F.array_contains("_dropped", _key(line)), F.lit(False))
+        keys = F.when(F.col("_dropped").isNotNull(), F.transform(_lines(F.col("text")), lambda line: F.coalesce(_key(line), F.lit(0))))
+        joined = documents.join(dropped, "doc_id", "left").withColumn("_stays", _stays(keys, "_dropped"))
+        stays = lambda _, i: F.get("_stays", i)
         kept = F.when(F.col("_dropped").isNull(), _lines(F.col("text"))).otherwise(F.filter(_lines(F.col("text")), stays))
-        joined = documents.join(dropped, "doc_id", "left").withColumn("_kept", kept)
+        joined = joined.withColumn("_kept", kept)
         sizes = {"n_lines": F.size(_lines(F.col("text"))).cast("long"), "n_dropped": (F.size(_lines(F.col("text"))) - F.size("_kept")).cast("long")}
         result = joined.withColumns(sizes).withColumn("text", F.array_join("_kept", "\n"))
         return result.select(*(c for c in documents.columns if c not in sizes), *sizes)
