@@ -5,6 +5,8 @@ from __future__ import annotations
 import gzip
 import hashlib
 import random
+import re
+import string
 
 import numpy as np
 import pytest
@@ -12,8 +14,9 @@ import tiktoken
 from pyspark.errors import PythonException
 
 from wagelens.llm import bpe, chat, language_model, near_duplicates, neighbours, quality, sharding, warc
-from wagelens.llm.contamination import contaminated_words
+from wagelens.llm.contamination import contaminated_words, without_passages
 from wagelens.llm.cuckoo import CuckooFilter
+from wagelens.llm import lines as line_index
 from wagelens.llm.lines import LineIndex
 from wagelens.llm.templates import TemplateError, compile_template
 from wagelens.session import fresh_location
@@ -163,6 +166,39 @@ def test_contamination_counts_words_inside_windows(spark, documents):
     assert contaminated_words(documents, benchmark.limit(0)).where("n_hit > 0").count() == 0
 
 
+def test_contamination_and_cuts_equal_brute_force(spark):
+    draw = random.Random(11)
+    words = lambda n: [draw.choice(["Ab", "c1", "über", "d"]) for _ in range(n)]
+    said = lambda n: "".join(word + draw.choice([" ", ", ", "\n-"]) for word in words(n))
+    items = {i: said(n) for i, n in enumerate([14, 12, 10, 7, 25])}
+    docs = {i: draw.choice(["", "- "]) + said(draw.randrange(40)) + draw.choice([*items.values(), ""]) + said(draw.randrange(30)) for i in range(60)}
+    cut = lambda text: re.findall(r"[^\W_]+", text)
+    lower = lambda text: [word.translate(str.maketrans(string.ascii_uppercase, string.ascii_lowercase)) for word in cut(text)]
+    table = lambda rows, key: spark.createDataFrame(list(rows.items()), f"{key} long, text string")
+    got = {row.doc_id: row for row in contaminated_words(table(docs, "doc_id"), table(items, "item_id")).collect()}
+    left = {row.doc_id: row.text for row in without_passages(table(docs, "doc_id"), table(items, "item_id")).collect()}
+    for doc, text in docs.items():
+        mine, hit, found = lower(text), set(), set()
+        for item, other in items.items():
+            other = lower(other)
+            size = min(10, len(other))
+            windows = {tuple(other[i : i + size]) for i in range(len(other) - size + 1)}
+            for i in range(len(mine) - size + 1):
+                if tuple(mine[i : i + size]) in windows:
+                    hit.update(range(i, i + size))
+                    found.add(str(item))
+        assert (got[doc].n_words, got[doc].n_hit, got[doc]["items"]) == (len(mine), len(hit), sorted(found))
+        assert [i for first, last in got[doc].spans for i in range(first, last + 1)] == sorted(hit)
+        assert cut(left[doc]) == [word for i, word in enumerate(cut(text)) if i not in hit]
+        assert hit or left[doc] == text
+
+
+def test_copies_without_id_fill_all_shards(spark):
+    rows = spark.range(6000).selectExpr("if(id % 2 = 0, null, id) as doc_id", "if(id % 2 = 0, 'one text', concat('text ', id)) as text")
+    sizes = sharding.assign_shards(rows, shards=24).groupBy("shard").sum("size").toPandas()["sum(size)"]
+    assert len(sizes) == 24 and sizes.max() - sizes.min() < 0.05 * sizes.mean()
+
+
 def test_shards_are_whole_and_even(documents, spark):
     rows = spark.createDataFrame([(i, "same" if i % 3 == 0 else f"text {i} " * (i % 7)) for i in range(3000)], "doc_id long, text string")
     got = sharding.assign_shards(rows, shards=5).toPandas()
@@ -207,6 +243,27 @@ def test_line_index_is_reversible(spark, documents):
     assert LineIndex.empty(spark).add(documents).deduplicate(documents).count() == documents.count()
 
 
+@pytest.mark.parametrize("group", [line_index.GROUP_ROWS, 5])
+def test_lines_equal_brute_force(spark, monkeypatch, group):
+    # With groups of 5 rows, shards grow in number with each addition and the frequent line overfills its shard.
+    monkeypatch.setattr(line_index, "GROUP_ROWS", group)
+    monkeypatch.setattr(line_index, "SHARDS", 2)
+    draw = random.Random(12)
+    pool = [f"{pad}Common line {i}{pad}" for i in range(60) for pad in ("", " ", "\t")] + ["short", "", "COMMON LINE 1"]
+    texts = {i: "\n".join(["in every document", *draw.choices(pool, k=draw.randrange(12))]) for i in range(80)}
+    table = lambda ids: spark.createDataFrame([(i, texts[i]) for i in ids], "doc_id long, text string")
+    index = LineIndex(*(getattr(LineIndex.empty(spark), name) for name in ("references", "filters")), 2).add(table(range(40, 80))).add(table(range(40)))
+    index = index.delete(spark.range(10).withColumnRenamed("id", "doc_id"))
+    key = lambda line: line.strip(" \t").lower()
+    holders: dict[str, int] = {}
+    for i in range(79, 9, -1):
+        holders |= {key(line): i for line in texts[i].split("\n")}
+    for row in index.deduplicate(table(range(10, 80))).collect():
+        lines = texts[row.doc_id].split("\n")
+        kept = [line for line in lines if len(key(line)) < 10 or holders[key(line)] == row.doc_id]
+        assert (row.text, row.n_lines, row.n_dropped) == ("\n".join(kept), len(lines), len(lines) - len(kept))
+
+
 def test_cuckoo_filter_forgets_only_what_is_removed():
     keys = np.random.default_rng(2).integers(-(2**62), 2**62, 5000)
     held = CuckooFilter()
