@@ -55,14 +55,15 @@ def mart_partials(clean: DataFrame) -> DataFrame:
     )
 
 
-def mart_from_partials(groups: DataFrame, city_costs: DataFrame) -> DataFrame:
-    """Finish the mart from partial sums: rounded means, costs, disposable income and ratio."""
+def mart_from_partials(groups: DataFrame, city_costs: DataFrame, *keys: str) -> DataFrame:
+    """Finish the mart from partial sums: rounded means, costs, disposable income and ratio. ``keys`` are passed on."""
     salary = rounded_mean(F.col("_sal_sum"), F.col("_sal_n"))
     rating = rounded_mean(F.col("_rat_sum"), F.col("_rat_n"))
     joined = groups.withColumns({"_salary": salary, "_rating": rating}).join(_costs(city_costs), "city", "left")
     expenses = decimal_of("estimated_expenses_lpa")
     index = decimal_of("cost_of_living_index", 12, 6)
     return joined.select(
+        *keys,
         "city",
         "location_tier",
         F.col("total_jobs").cast("long").alias("total_jobs"),
@@ -107,8 +108,9 @@ SELECT r.city, r.location_tier, r.total_jobs, CAST(r.avg_salary AS DOUBLE) AS av
        k.numbeo_index, k.cost_of_living_index, k.estimated_expenses_lpa,
        CAST(round(CAST(r.avg_salary AS DECIMAL(18,2)) - CAST(k.estimated_expenses_lpa AS DECIMAL(18,6)), 2) AS DOUBLE)
          AS avg_disposable_income_lpa,
-       CAST(round(CAST(r.avg_salary AS DECIMAL(18,2)) / NULLIF(CAST(k.cost_of_living_index AS DECIMAL(18,6)), 0), 2)
-         AS DOUBLE) AS purchasing_power_ratio,
+       -- cents by millionths, so that half a cent rounds up here too
+       (2000000 * CAST(r.avg_salary * 100 AS HUGEINT) + CAST(round(k.cost_of_living_index * 1000000) AS HUGEINT))
+         // NULLIF(2 * CAST(round(k.cost_of_living_index * 1000000) AS HUGEINT), 0) / 100 AS purchasing_power_ratio,
        CAST(r.avg_rating AS DOUBLE) AS avg_company_rating
 FROM r LEFT JOIN city_costs k ON r.city = k.city
 """

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import economics, harmonize, heavy_hitters, staging
+from ..operators import economics, harmonize, heavy_hitters, history, staging
 from ..schemas import TABLES
 from ..session import fresh_location
 from ..sources.ingest import ingest_postings, table_profile
@@ -75,6 +75,12 @@ def run_mart_job(spark: SparkSession, folder: str, output: str) -> DataFrame:
     return replace_table(economics.city_mart(i.postings, i.lookups.city_costs), f"{output}/city_mart")
 
 
+def mart_history_table(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write the mart of every month's end to ``output`` (replaced whole; a fresh folder if not given) and return it."""
+    i = Inputs(spark, folder)
+    return replace_table(history.mart_history(i.raw_postings, i.lookups.city_costs), output or fresh_location(spark, "mart_history"))
+
+
 @dataclass
 class WorkingSet:
     """What the dashboard works with: the city table, and clean postings and skill facts as stored tables."""

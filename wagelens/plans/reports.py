@@ -245,6 +245,11 @@ def employer_pay_premium(spark: SparkSession, folder: str) -> DataFrame:
     return pay.employer_pay_premium(Inputs(spark, folder).clean)
 
 
+def pay_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Per quarter, pay for an unchanged mix of roles, levels and cities, against the plain mean."""
+    return pay.pay_index(Inputs(spark, folder).clean)
+
+
 def skill_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Skills that postings ask for together, and how much more often than chance."""
     return skill_demand.skill_pairs(Inputs(spark, folder).postings)
