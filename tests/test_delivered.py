@@ -9,6 +9,7 @@ import io
 import pytest
 
 from wagelens import schemas
+from wagelens.sources import delivered
 from wagelens.sources.delivered import load_postings_files
 
 NAMES = schemas.POSTINGS.names
@@ -66,3 +67,17 @@ def test_headers_must_agree_and_be_complete(spark, tmp_path):
     with pytest.raises(ValueError, match="lacks"):
         (tmp_path / "c.csv").write_text(_text([NAMES[1:]]))
         load_postings_files(spark, f"file://{tmp_path}/c.csv", f"file://{tmp_path}/out")
+
+
+def test_plain_lines_are_neither_shuffled_nor_stored_beside_their_values(spark, tmp_path, monkeypatch):
+    (tmp_path / "a.csv").write_text(_text([NAMES, _record(1, "x"), _record(2, "y", "on request")]))
+    stored = {}
+    monkeypatch.setattr(delivered, "written", lambda df, name, write=delivered.written: stored.setdefault(name, write(df, name)))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for large files
+    try:
+        plan = delivered.csv_records(spark, f"file://{tmp_path}/a.csv")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+    load_postings_files(spark, f"file://{tmp_path}/a.csv", f"file://{tmp_path}/out")
+    assert [row.reason for row in stored["parsed-postings"].where("record is not null").collect()] == ["salary_lpa is not of type double"]

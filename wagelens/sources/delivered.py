@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .. import schemas
-from .ingest import normalize_postings, or_missing
+from .ingest import normalized_columns, or_missing
 from .warehouse import replace_table, written
 
 _OPTIONS = {"escape": '"', "multiLine": "true", "maxCharsPerColumn": "-1", "columnNameOfCorruptRecord": "_broken"}
@@ -37,7 +37,7 @@ def csv_records(spark: SparkSession, source: str) -> DataFrame:
     earlier = Window.partitionBy("file").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = lines.groupBy("file", "part").agg(F.count_if("turns").alias("inside"), F.min("line").alias("first"))
     parts = parts.withColumn("before", F.coalesce(F.sum("inside").over(earlier), F.lit(0)))
-    lines = lines.join(parts, ["file", "part"]).withColumn("header", (F.col("part") == 0) & (F.col("line") == F.col("first")))
+    lines = lines.join(F.broadcast(parts), ["file", "part"]).withColumn("header", (F.col("part") == 0) & (F.col("line") == F.col("first")))
     simple = (F.col("inside") == 0) & (F.col("before") % 2 == 0)
 
     so_far = Window.partitionBy("file", "part").orderBy("line").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -74,15 +74,21 @@ def load_postings_files(spark: SparkSession, source: str, target: str) -> DataFr
     records = csv_records(spark, source)
     names = _field_names(records)
     schema = ", ".join(f"`{name}` string" for name in [*names, "_broken"])
-    parsed = records.where("not header").select("file", "record", F.from_csv("record", schema, _OPTIONS).alias("_fields")).select("file", "record", "_fields.*")
+    fields = F.from_csv("record", schema, _OPTIONS)
+    parsed = records.where("not header").select("file", "record", F.inline(F.array(fields)))  # parses a record once, not for each field
     wrong = [
         F.when(or_missing(F.col(field.name)).isNotNull() & F.col(field.name).try_cast(field.dataType).isNull(), F.lit(f"{field.name} is not of type {field.dataType.simpleString()}"))
         for field in schemas.POSTINGS.fields
     ]
     reason = F.coalesce(F.when(F.col("_broken").isNotNull(), F.lit(f"the record does not have {len(names)} fields")), *wrong)
-    parsed = written(parsed.withColumn("reason", reason), "parsed-postings")
-
-    table = replace_table(normalize_postings(parsed.where("reason is null")), target)
+    parsed = parsed.withColumn("reason", reason)
+    # A sound record is kept as the table's values, a rejected one as received.
+    loaded = F.col("reason").isNull()
+    values = parsed.withColumns({name: F.when(loaded, F.col(name)) for name in schemas.POSTINGS.names})
+    received = [F.when(~loaded, F.col(name)).alias(name) for name in ("file", "record")]
+    parsed = written(values.select(*received, "reason", *normalized_columns(values)), "parsed-postings")
+
+    table = replace_table(parsed.where("reason is null").select(*schemas.POSTINGS.names), target)
     replace_table(parsed.where("reason is not null").select("file", "record", "reason"), f"{target}-rejected")
     replace_table(parsed.agg(F.count_if(F.col("reason").isNull()).alias("loaded"), F.count("reason").alias("rejected")), f"{target}-counts")
     return table

@@ -45,9 +45,8 @@ def or_missing(text: Column) -> Column:
     return F.when(~F.array_contains(F.array(*[F.lit(t) for t in MISSING_TOKENS]), text), text)
 
 
-def normalize_postings(raw: DataFrame) -> DataFrame:
-    """Lower-case names, null the missing-value tokens, cast to the declared schema."""
-    df = raw.toDF(*[c.lower() for c in raw.columns])
+def normalized_columns(df: DataFrame) -> list[Column]:
+    """The columns of the postings table from those of ``df``: missing-value tokens nulled, cast to the declared types."""
     cols = []
     for field in schemas.POSTINGS.fields:
         c = F.col(field.name)
@@ -58,7 +57,13 @@ def normalize_postings(raw: DataFrame) -> DataFrame:
         if isinstance(field.dataType, DoubleType):
             c = F.when(F.isnan(c), F.lit(None).cast("double")).otherwise(c)
         cols.append(c.alias(field.name))
-    return df.select(*cols)
+    return cols
+
+
+def normalize_postings(raw: DataFrame) -> DataFrame:
+    """Lower-case names, null the missing-value tokens, cast to the declared schema."""
+    df = raw.toDF(*[c.lower() for c in raw.columns])
+    return df.select(*normalized_columns(df))
 
 
 def ingest_postings(spark: SparkSession, source: str, target: str) -> tuple[DataFrame, dict]:
