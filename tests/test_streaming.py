@@ -76,3 +76,14 @@ def test_stream_upsert_equals_batch_merge(spark, folder, arrivals):
     _land(parts[3:], landing)
     got = stream.stream_upsert_postings(spark, landing, ckpt, out)
     assert_same_rows(got.toPandas(), quality.latest_versions(raw).toPandas())
+
+
+def test_running_groups_lie_in_few_partitions(spark, folder, arrivals):
+    raw, parts = arrivals
+    base = tempfile.mkdtemp(prefix="stream-state-")
+    landing, ckpt, out = f"{base}/landing", f"{base}/ckpt", f"{base}/out"
+    lookups, usual = load_lookups(spark, folder), spark.conf.get("spark.sql.shuffle.partitions")
+    _land(parts[:1], landing)
+    stream.stream_monthly_hiring(spark, landing, lookups.company_cities, lookups.city_order, ckpt, out)
+    held = [name for name in os.listdir(f"{ckpt}/state/0") if name.isdigit()]
+    assert len(held) == stream.STATE_PARTITIONS < int(usual) == int(spark.conf.get("spark.sql.shuffle.partitions"))
