@@ -20,7 +20,7 @@ def _report(spark):
 
 def test_a_refresh_stores_what_is_there_now(spark, folder, duck, tmp_path):
     for name in ("postings", "city_costs"):
-        shutil.copy(f"{folder}/{name}.parquet", tmp_path)
+        shutil.copyfile(f"{folder}/{name}.parquet", f"{tmp_path}/{name}.parquet")
     spark.sql("CREATE DATABASE IF NOT EXISTS labour")
     refresh.refresh(spark, str(tmp_path), "labour")
     first = _report(spark)
