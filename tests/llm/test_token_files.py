@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import zlib
+from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -49,6 +51,29 @@ def test_words_are_cut_where_no_token_runs_across(library):
         assert [np.frombuffer(ids, encode.kind).tolist() for ids in encode(texts)] == [library.encode(text).ids for text in texts]
 
 
+def test_all_short_texts_have_the_ids_of_the_library(library):
+    encode = token_files.Encoder(token_files.tokenizer_path())
+    texts = ["".join(text) for size in range(5) for text in product("as1.' \n\té\u00a0\u3000\u0301\x1c漢", repeat=size)]
+    expected = [found.ids for found in library.encode_batch(texts, add_special_tokens=False)]
+    assert [np.frombuffer(ids, encode.kind).tolist() for ids in encode(texts)] == expected
+
+
+def test_texts_encoded_in_several_parts_keep_their_order(library, monkeypatch):
+    monkeypatch.setattr(token_files, "TEXT_BYTES", 12)
+    rows = [(1, "first text"), (2, None), (3, " über 漢字"), (None, ""), (5, "x"), (6, "the last one")]
+    batches = [pa.RecordBatch.from_pylist([{"doc_id": doc_id, "text": text} for doc_id, text in part]) for part in (rows[:4], rows[4:])]
+    got = [(doc_id, np.frombuffer(ids, "<u2").tolist()) for doc_id, ids in token_files._encoded(batches, token_files.tokenizer_path(), 2)]
+    assert got == [(doc_id, library.encode(text or "", add_special_tokens=False).ids + [2]) for doc_id, text in rows]
+
+
+def test_a_word_is_encoded_once_whatever_follows_it():
+    encode = token_files.Encoder(token_files.tokenizer_path())
+    given, whole = [], encode.encode
+    encode.encode = lambda texts, **options: given.extend(texts) or whole(texts, **options)
+    encode(["".join(f" word{mark}" for mark in ".,;:!?)\n\t")] * 3)
+    assert "".join(given).count("word") == 1
+
+
 def test_an_empty_table_has_no_files(spark):
     files = token_files.write_tokens(spark.createDataFrame([], SCHEMA), fresh_location(spark, "tokens"))
     assert files.count() == 0 and token_files.read_tokens(files).count() == 0

@@ -10,14 +10,15 @@ little-endian. Sums over the files before it tell where a file starts in the who
 from __future__ import annotations
 
 import os
-import re
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
@@ -30,16 +31,29 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 END = 2
 #: A file is closed once it holds so many tokens, so that later reads can share the work.
 FILE_TOKENS = 1 << 27
-#: Characters read or encoded before a task hands on what it has.
-CHARS = 1_000_000
-#: Words whose ids are remembered.
-REMEMBERED = 800_000
-#: New words encoded as one text.
-RUN_WORDS = 5000
+#: Bytes of text encoded at once. More of them share more words; the memory for it is up to twenty times as large.
+TEXT_BYTES = 20_000_000
+#: Ids read before a task hands on what it has.
+READ_IDS = 1_000_000
+#: Words encoded as one text, at most. Short texts take less time a word than long ones.
+RUN_WORDS = 50
 #: Stands for a doc_id that is null.
 NO_ID = -(1 << 63)
-#: Before the space of a word, where no token of a byte-level tokenizer runs across.
-_WORD_BORDER = re.compile(r"(?= \S)")
+#: Stands between texts while they are cut into words. No text in UTF-8 holds this byte.
+BREAK = b"\xff"
+#: What a byte can be: an ASCII letter or digit, what ends a run of them, a space, or the start of a visible character.
+_WORDY, _ENDING, _SPACE, _VISIBLE, _BREAK = 1, 2, 4, 8, 16
+
+
+def _kind(byte: int) -> int:
+    if byte >= 0x80:  # white space beyond ASCII starts with C2, E1, E2 or E3
+        return _BREAK if byte == BREAK[0] else _VISIBLE if byte >= 0xC3 and byte not in (0xE1, 0xE2, 0xE3) else 0
+    if chr(byte).isalnum():
+        return _WORDY | _VISIBLE
+    return (_ENDING if byte != ord("'") else 0) | (_SPACE if byte == ord(" ") else _VISIBLE if byte > ord(" ") else 0)
+
+
+_KINDS = bytes(map(_kind, range(256)))
 
 
 @lru_cache(maxsize=1)
@@ -62,10 +76,36 @@ def id_type(path: str) -> str:
     return "<u2" if tokenizer(path).get_vocab_size() <= 1 << 16 else "<u4"
 
 
+def _strings(starts: np.ndarray, data) -> pa.LargeBinaryArray:
+    """The pieces of ``data`` between each of ``starts`` and the next."""
+    return pa.Array.from_buffers(pa.large_binary(), len(starts) - 1, [None, pa.py_buffer(starts), pa.py_buffer(data)])
+
+
+def _parts(strings: pa.LargeBinaryArray) -> tuple[np.ndarray, pa.Buffer]:
+    """What ``_strings`` made an array of."""
+    _, starts, data = strings.buffers()
+    return np.frombuffer(starts, np.int64)[: len(strings) + 1], data
+
+
+def _words(texts: list[str]) -> pa.DictionaryArray:
+    """The words of all texts in their order, with a BREAK before the first text and after each.
+
+    Texts are cut where no token of a byte-level tokenizer runs across: before a space that
+    a visible character follows, and after an ASCII letter or digit that other ASCII
+    characters follow. An apostrophe stays, since "it's" is one word to some tokenizers.
+    """
+    data = BREAK + b"".join(text.encode() + BREAK for text in texts)
+    kinds = np.frombuffer(data.translate(_KINDS), np.uint8)
+    left, right = kinds[:-1], kinds[1:]
+    cut = ((left & _WORDY) != 0) & ((right & _ENDING) != 0) | (((left | right) & _BREAK) != 0)
+    cut[:-1] |= ((right[:-1] & _SPACE) != 0) & ((right[1:] & _VISIBLE) != 0)
+    return _strings(np.concatenate([[0], np.flatnonzero(cut) + 1, [len(data)]]), data).dictionary_encode()
+
+
 class Encoder:
-    """Encodes texts word by word into packed ids, and remembers the words.
+    """Encodes texts into packed ids, each different word of theirs once.
 
-    New words are encoded many at a time, as one text. How many bytes each token stands
+    Words are encoded many at a time, as one text. How many bytes each token stands
     for then tells which of the ids belong to which word.
     """
 
@@ -76,38 +116,42 @@ class Encoder:
         vocabulary = found.get_vocab()
         self.sizes = np.zeros(max(vocabulary.values()) + 1, dtype=np.int64)
         self.sizes[list(vocabulary.values())] = list(map(len, vocabulary))  # a character of a token stands for a byte
-        self.known: dict[str, bytes] = {}
-
-    def _learn(self, words: list[str]) -> None:
-        spaced = [word for word in words if word[:1] == " "]
-        runs = [[word] for word in words if word[:1] != " "] + [spaced[i : i + RUN_WORDS] for i in range(0, len(spaced), RUN_WORDS)]
-        for run, found in zip(runs, self.encode(list(map("".join, runs)), add_special_tokens=False)):
-            ids = np.array(found.ids, dtype=self.kind)
-            ends = np.cumsum([len(word.encode()) for word in run])
-            cuts = np.searchsorted(np.cumsum(self.sizes[ids]), ends, side="right") * ids.itemsize
-            data = ids.tobytes()
-            self.known.update(zip(run, map(data.__getitem__, map(slice, [0, *cuts[:-1].tolist()], cuts.tolist()))))
+
+    def _ids(self, words: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
+        """The packed ids of each word. The first word is BREAK, which has none."""
+        starts, data = _parts(words)
+        data = data.to_pybytes()[: starts[-1]]
+        kinds = np.frombuffer(data.translate(_KINDS) + b"\0", np.uint8)
+        first = starts[1:-1]
+        spaced = ((kinds[first] & _SPACE) != 0) & ((kinds[first + 1] & _VISIBLE) != 0) & (np.diff(starts[1:]) > 1)
+        runs = first[~spaced | (np.arange(len(first)) % RUN_WORDS == 0)].tolist()  # only words with a space of their own join others
+        found = (self.encode([data[start:end].decode()], add_special_tokens=False)[0].ids for start, end in zip(runs, [*runs[1:], len(data)]))
+        ids = np.fromiter(chain.from_iterable(found), self.kind)
+        ends = np.searchsorted(np.cumsum(self.sizes[ids]), starts[1:] - len(BREAK), side="right")
+        return _strings(np.concatenate([[0], ends * ids.itemsize]), ids)
 
     def __call__(self, texts: list[str]) -> list[bytes]:
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        cut = [_WORD_BORDER.split(text) for text in texts]
-        self._learn([word for word in set().union(*cut) if word not in self.known])
-        return [b"".join(map(self.known.__getitem__, words)) for words in cut]
+        words = _words(texts)
+        starts, data = _parts(self._ids(words.dictionary).take(words.indices))
+        breaks = starts[:-1][words.indices.to_numpy() == 0].tolist()
+        return [data[start:end].to_pybytes() for start, end in zip(breaks, breaks[1:])]
 
 
 def _encoded(batches: Iterable[pa.RecordBatch], path: str, end: int) -> Iterator[tuple[int | None, bytes]]:
     """doc_id and packed ids of each text, with the end id behind them."""
     encode = Encoder(path)
     last = np.array([end], encode.kind).tobytes()
+    doc_ids, held, size = [], [], 0
     for batch in batches:
-        doc_ids, held, size = batch.column("doc_id").to_pylist(), [], 0
-        for i, text in enumerate(batch.column("text"), start=1):
+        texts = batch.column("text")
+        for doc_id, text, length in zip(batch.column("doc_id").to_pylist(), texts, pc.binary_length(texts).to_pylist()):
+            doc_ids.append(doc_id)
             held.append(text.as_py() or "")
-            size += len(held[-1])
-            if size > CHARS or i == len(batch):
-                yield from ((doc_id, ids + last) for doc_id, ids in zip(doc_ids[i - len(held) : i], encode(held)))
-                held, size = [], 0
+            size += length or 0
+            if size > TEXT_BYTES:
+                yield from zip(doc_ids, (ids + last for ids in encode(held)))
+                doc_ids, held, size = [], [], 0
+    yield from zip(doc_ids, (ids + last for ids in encode(held)))
 
 
 _FILES = "task long, number long, path string, documents long, tokens long, width long"
@@ -207,7 +251,7 @@ def read_tokens(files: DataFrame, ids: bool = True) -> DataFrame:
                     own = tokens[start:end].astype("<u4")
                     rows.append((None if doc_id == NO_ID else doc_id, first + start, end - start, zlib.crc32(own), own.view(np.int32) if ids else None))
                     size += len(own)
-                    if len(rows) >= 10_000 or (ids and size > CHARS):
+                    if len(rows) >= 10_000 or (ids and size > READ_IDS):
                         yield batch_of(rows)
                         rows, size = [], 0
                 yield batch_of(rows)
